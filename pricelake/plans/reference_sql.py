@@ -1,0 +1,20 @@
+"""Reference SQL for the jobs whose results are fully determined by their inputs.
+
+Each ``sql/<job>.sql`` file states, in plain SQL over the source tables
+registered as views under their own names, what the job of that name
+returns.  Tests run it in an independent engine and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+
+
+def load(name: str) -> str:
+    return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
