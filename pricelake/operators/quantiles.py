@@ -41,55 +41,62 @@ def _interpolate(values: list[tuple[float, int]], below: int, ranks: tuple[int,
     return found
 
 
+def _bracket(values: DataFrame, below: int, ranks: tuple[int, int], bounds: list[float]
+             ) -> tuple[DataFrame, int]:
+    """Keep the approximate-quantile buckets that hold the target ranks."""
+    splits = [-math.inf] + sorted(set(bounds)) + [math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(values)
+    counts = sorted((int(r["_b"]), r["count"]) for r in bucketed.groupBy("_b").count().collect())
+    position, keep, first_below = below, [], None
+    for bucket, count in counts:
+        if position + count > ranks[0] and position <= ranks[1]:
+            keep.append(bucket)
+            if first_below is None:
+                first_below = position
+        position += count
+    return bucketed.filter(F.col("_b").isin(keep)).select("v"), first_below
+
+
 def exact_quantile(df: DataFrame, column: str | Column, q: float,
                    collect_limit: int = COLLECT_LIMIT) -> float | None:
     """Exact q-quantile of a numeric column over the whole table.
 
-    Nulls and NaN are ignored.  Each pass buckets the remaining candidates by
-    approximate quantile bounds, keeps the bucket holding the target ranks
-    and counts what lies below it; once the candidates have at most
-    ``collect_limit`` distinct values they are collected as (value, count)
-    pairs and the exact ranks are read off.  Ties collapse into one pair, so
-    a value repeated a billion times costs one row.  Returns None when there
-    is no value.
+    Nulls and NaN are ignored.  The first pass counts the values and sketches
+    approximate quantile bounds; each further pass keeps the bucket holding
+    the target ranks and counts what lies below it.  Once the candidates have
+    at most ``collect_limit`` distinct values they are collected as
+    (value, count) pairs and the exact ranks are read off.  Ties collapse
+    into one pair, so a value repeated a billion times costs one row, and no
+    task or driver ever holds more than ``collect_limit`` values.  Returns
+    None when there is no value.
     """
     value = (F.col(column) if isinstance(column, str) else column).cast("double")
     values = (df.select(value.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
               .persist(StorageLevel.MEMORY_AND_DISK))
+    probs = [i / NARROWING_BUCKETS for i in range(1, NARROWING_BUCKETS)]
     try:
-        n = values.count()
+        first = values.agg(F.count("*").alias("n"),
+                           F.percentile_approx("v", probs, 10 * NARROWING_BUCKETS).alias("b")).first()
+        n = first["n"]
         if n == 0:
             return None
         h = q * (n - 1)
         k = int(math.floor(h))
         frac = h - k
         ranks = (k, min(k + 1, n - 1))
-        candidates, below = values, 0
+        candidates, below, bounds = values, 0, first["b"]
+        if n > collect_limit:
+            candidates, below = _bracket(candidates, below, ranks, bounds)
         for _ in range(8):
-            distinct = candidates.groupBy("v").count()
-            if distinct.limit(collect_limit + 1).count() <= collect_limit:
-                pairs = sorted((r["v"], r["count"]) for r in distinct.collect())
-                lo, hi = _interpolate(pairs, below, ranks)
+            pairs = candidates.groupBy("v").count().limit(collect_limit + 1).collect()
+            if len(pairs) <= collect_limit:
+                lo, hi = _interpolate(sorted((r["v"], r["count"]) for r in pairs), below, ranks)
                 return lo + frac * (hi - lo)
-            probs = [i / NARROWING_BUCKETS for i in range(1, NARROWING_BUCKETS)]
-            bounds = candidates.agg(
-                F.percentile_approx("v", probs, 10 * NARROWING_BUCKETS)).first()[0]
-            splits = [-math.inf] + sorted(set(bounds)) + [math.inf]
-            bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(candidates)
-            counts = sorted((int(r["b"]), r["count"]) for r in bucketed.groupBy("b").count().collect())
-            position, keep = below, []
-            new_below = None
-            for bucket, count in counts:
-                if position + count > ranks[0] and position <= ranks[1]:
-                    keep.append(bucket)
-                    if new_below is None:
-                        new_below = position
-                position += count
-            below = new_below
-            candidates = bucketed.filter(F.col("b").isin(keep)).select("v")
-        # Still too many distinct values after narrowing: finish with Spark's exact percentile.
-        extra = candidates.agg(F.count("*").alias("m")).first()["m"]
-        local = (q * (n - 1) - below) / max(extra - 1, 1)
+            bounds = candidates.agg(F.percentile_approx("v", probs, 10 * NARROWING_BUCKETS)).first()[0]
+            candidates, below = _bracket(candidates, below, ranks, bounds)
+        # Still too many distinct values: finish with Spark's exact percentile on the candidates.
+        m = candidates.count()
+        local = (h - below) / max(m - 1, 1)
         return candidates.agg(F.percentile("v", min(max(local, 0.0), 1.0))).first()[0]
     finally:
         values.unpersist()

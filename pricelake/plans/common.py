@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.silver import gold_features, silver_rows
+from ..session import source_lake
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
+SILVER_TABLE = "silver/order_lines_reviewed"
+GOLD_TABLE = "gold/price_features"
+
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
@@ -19,6 +25,20 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_rows(orders, lines, products, reviews)
 
 
-def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows computed from the source tables (not written)."""
     return gold_features(silver(spark, tables_dir))
+
+
+def gold(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """The gold table of the source folder's lake, written on first use.
+
+    The training and analysis jobs read gold from storage, as the refining
+    job leaves it, instead of re-running the joins each time.
+    """
+    path = f"{source_lake(spark, tables_dir, lake)}/{GOLD_TABLE}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        write_table(gold_rows(spark, tables_dir), path)
+        return spark.read.parquet(path)

@@ -18,14 +18,12 @@ from ..schemas import MULTILINE_TABLES, SOURCE_SCHEMAS
 from ..session import source_lake
 from ..sources.csv import header_names, scan_csv
 from ..sources.sinks import write_and_read
-from .common import silver, tables
+from .common import GOLD_TABLE, SILVER_TABLE, silver, tables
 
 log = logging.getLogger(__name__)
 
 #: The four sources refined into the layers.
 LAYER_SOURCES = ["order_headers", "order_lines", "product_catalog", "order_reviews"]
-SILVER_TABLE = "silver/order_lines_reviewed"
-GOLD_TABLE = "gold/price_features"
 
 
 def join_items(spark: SparkSession, tables_dir: str) -> DataFrame:

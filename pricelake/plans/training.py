@@ -111,8 +111,15 @@ def input_example(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_rows(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
-    """Split model rows, checkpointed: fitting and measuring reread them many times."""
+    """Split model rows, spread over all cores and checkpointed.
+
+    The forest rereads them once per tree level; a small table would
+    otherwise sit in the single partition adaptive execution coalesced it to.
+    """
     rows = feats.split_train_test(feats.select_features(training_set(spark, tables_dir), features))
+    parallelism = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
     return rows.checkpoint(eager=True)
 
 
