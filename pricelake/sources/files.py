@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _normalise(df: DataFrame, with_content: bool) -> DataFrame:
     cols = [F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
@@ -34,7 +37,8 @@ def scan_folder(spark: SparkSession, root: str, with_content: bool = False,
 
 def stream_folder(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Files under ``root`` as a stream: existing files first, then new ones."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", True))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _normalise(reader.load(root), with_content=True)

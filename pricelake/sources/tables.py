@@ -18,11 +18,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
                  ) -> DataFrame:
     """Read a source table as a stream of its files, oldest first.
 
-    The folder is watched with a file-name filter so that the table can be a
-    single file next to other tables or a folder of many part files.
+    The table may be a single file or a folder of part files that keeps
+    receiving new parts; a glob on the table name covers both.
     """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{table_path(tables_dir, name)}*")
