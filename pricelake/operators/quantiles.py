@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Distinct values that may be collected to finish an exact quantile.
-COLLECT_LIMIT = 20_000
+COLLECT_LIMIT = 100_000
 #: Buckets per narrowing pass.
 NARROWING_BUCKETS = 1_000
 
@@ -75,7 +75,7 @@ def exact_quantile(df: DataFrame, column: str | Column, q: float,
               .persist(StorageLevel.MEMORY_AND_DISK))
     probs = [i / NARROWING_BUCKETS for i in range(1, NARROWING_BUCKETS)]
     try:
-        first = values.agg(F.count("*").alias("n"),
+        first = values.agg(F.count("*").alias("n"), F.approx_count_distinct("v", 0.05).alias("d"),
                            F.percentile_approx("v", probs, 10 * NARROWING_BUCKETS).alias("b")).first()
         n = first["n"]
         if n == 0:
@@ -85,7 +85,7 @@ def exact_quantile(df: DataFrame, column: str | Column, q: float,
         frac = h - k
         ranks = (k, min(k + 1, n - 1))
         candidates, below, bounds = values, 0, first["b"]
-        if n > collect_limit:
+        if first["d"] > collect_limit // 2:
             candidates, below = _bracket(candidates, below, ranks, bounds)
         for _ in range(8):
             pairs = candidates.groupBy("v").count().limit(collect_limit + 1).collect()
