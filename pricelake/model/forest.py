@@ -27,7 +27,7 @@ def fit_price_model(train: DataFrame, features: list[str], trees: int = TREES, d
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees,
                                    maxDepth=depth, seed=seed, maxBins=max_bins,
                                    featureSubsetStrategy="all", subsamplingRate=1.0,
-                                   maxMemoryInMB=1024, cacheNodeIds=True)
+                                   maxMemoryInMB=1024)
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 
