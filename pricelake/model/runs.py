@@ -22,6 +22,10 @@ RUN_SCHEMA = StructType([
     StructField("train_rmse", DoubleType()), StructField("test_rmse", DoubleType())])
 
 
+# Saved models never change, so a loaded model is reused for the rest of the application.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 class UnknownRun(LookupError):
     """Raised when no saved model has the requested run id."""
 
@@ -59,10 +63,15 @@ def read_runs(spark: SparkSession, runs_root: str) -> DataFrame:
 
 def load_run(spark: SparkSession, runs_root: str, run_id: str) -> PipelineModel:
     """Load the model saved under ``run_id``; an unknown id is an error."""
+    path = model_path(runs_root, run_id)
+    cache_key = (spark.sparkContext.applicationId, path)
+    if cache_key in _LOADED:
+        return _LOADED[cache_key]
     known = read_runs(spark, runs_root).filter(F.col("run_id") == run_id).limit(1).count()
     if not run_id or not known:
         raise UnknownRun(f"no saved run {run_id!r}")
-    return PipelineModel.load(model_path(runs_root, run_id))
+    _LOADED[cache_key] = PipelineModel.load(path)
+    return _LOADED[cache_key]
 
 
 def input_example(spark: SparkSession, runs_root: str, run_id: str) -> DataFrame:

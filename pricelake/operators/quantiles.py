@@ -103,39 +103,60 @@ def exact_quantile(df: DataFrame, column: str | Column, q: float,
 
 
 def exact_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str, float],
-                       count_name: str = "rows") -> DataFrame:
+                       count_name: str = "rows", buckets: int = 64) -> DataFrame:
     """Exact quantiles of ``column`` per group, one output column per entry of ``qs``.
 
     Values are first counted per (group, value), which collapses ties before
-    the shuffle; the distinct values of each group are then sorted and
-    walked with a running count.
+    the shuffle.  Each group's value range is then cut into ``buckets``
+    ranges at approximate quantiles (a bounded sketch per group), so the
+    running counts are computed per (group, bucket): a group holding a third
+    of all rows is sorted by many tasks, not one.  Bucket offsets come from
+    at most ``buckets`` rows per group.
     """
     v = F.col(column).cast("double")
-    counts = (df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-              .groupBy(*by, "_v").agg(F.count("*").alias("_c")))
-    ordered = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                Window.currentRow)
-    whole = Window.partitionBy(*by)
-    walked = (counts.withColumn("_cum", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(whole))
+    group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
+    values = (df.select(group.alias("_g"), v.alias("_v"))
+              .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy("_g").agg(F.percentile_approx("_v", probs, 10 * buckets).alias("_bounds"))
+    counts = values.groupBy("_g", "_v").agg(F.count("*").alias("_c"))
+    bucketed = (counts.join(bounded_group_rows(bounds), "_g")
+                .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
+                .drop("_bounds"))
+    per_bucket = bucketed.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    in_order = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+    offsets = (per_bucket.withColumn("_offset", F.sum("_bc").over(in_order) - F.col("_bc"))
+               .withColumn("_n", F.sum("_bc").over(Window.partitionBy("_g"))).drop("_bc"))
+    within = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)
+    walked = (bucketed.join(bounded_group_rows(offsets), ["_g", "_b"])
+              .withColumn("_cum", F.col("_offset") + F.sum("_c").over(within))
               .withColumn("_before", F.col("_cum") - F.col("_c")))
     aggs = [F.first("_n").alias(count_name)]
     for name, q in qs.items():
         h = F.lit(q) * (F.col("_n") - 1)
         k = F.floor(h)
         k1 = F.least(k + 1, F.col("_n") - 1)
-        at_k = (F.col("_before") <= k) & (k < F.col("_cum"))
-        at_k1 = (F.col("_before") <= k1) & (k1 < F.col("_cum"))
-        walked = (walked.withColumn(f"_{name}_lo", F.when(at_k, F.col("_v")))
-                  .withColumn(f"_{name}_hi", F.when(at_k1, F.col("_v")))
-                  .withColumn(f"_{name}_f", h - k))
-        aggs += [F.max(f"_{name}_lo").alias(f"_{name}_lo"), F.max(f"_{name}_hi").alias(f"_{name}_hi"),
-                 F.first(f"_{name}_f").alias(f"_{name}_f")]
-    grouped = walked.groupBy(*by).agg(*aggs)
-    outputs = [F.col(f"_{name}_lo") + F.col(f"_{name}_f") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))
-               for name in qs]
-    return grouped.select(*by, F.col(count_name).cast("bigint").alias(count_name),
-                          *[o.alias(name) for o, name in zip(outputs, qs)])
+        aggs += [F.max(F.when((F.col("_before") <= k) & (k < F.col("_cum")), F.col("_v"))).alias(f"_{name}_lo"),
+                 F.max(F.when((F.col("_before") <= k1) & (k1 < F.col("_cum")), F.col("_v"))).alias(f"_{name}_hi"),
+                 F.first(h - k).alias(f"_{name}_f")]
+    grouped = walked.groupBy("_g").agg(*aggs)
+    outputs = [(F.col(f"_{name}_lo") + F.col(f"_{name}_f") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))
+                ).alias(name) for name in qs]
+    return grouped.select(*[F.col(f"_g.{c}").alias(c) for c in by],
+                          F.col(count_name).cast("bigint").alias(count_name), *outputs)
+
+
+#: Largest per-group side table (bounds, offsets) that is broadcast to the value rows.
+GROUP_BROADCAST_ROWS = 200_000
+
+
+def bounded_group_rows(df: DataFrame) -> DataFrame:
+    """Broadcast a per-group side table when a row-count check proves it small."""
+    if df.limit(GROUP_BROADCAST_ROWS + 1).count() <= GROUP_BROADCAST_ROWS:
+        return F.broadcast(df)
+    return df
 
 
 def approx_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str, float],
