@@ -1,7 +1,5 @@
 """Silver and gold rules on small tables built here."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +8,6 @@ from pricelake.operators.reports import order_delivery_days
 
 from .fixtures import T, line, lines, order, orders, product, products, review, reviews
 
-
 @pytest.fixture()
 def tables(spark):
     o = orders(spark, [order("o1", T(2023, 1, 1, 23, 59), T(2023, 1, 2, 0, 1)),
@@ -26,7 +23,6 @@ def tables(spark):
     r = reviews(spark, [review("r1", "o1"), review("r2", "o1", "4"), review("r3", "o3"), review("r3", "o3")])
     return o, ln, p, r
 
-
 def test_fanout_orphans_and_unknown_products(tables):
     o, ln, p, r = tables
     rows = silver.silver_rows(o, ln, p, r)
@@ -37,13 +33,11 @@ def test_fanout_orphans_and_unknown_products(tables):
     assert [u[0] for u in unknown] == [None]
     assert rows.filter(F.col("order_id") == "o2").first()["review_id"] is None
 
-
 def test_dates_and_delivery_days(tables):
     o = tables[0]
     got = {r["order_id"]: r["delivery_days"] for r in order_delivery_days(o).collect()}
     assert got == {"o1": 1, "o2": None, "o3": -1, "o4": None}
 
-
 def test_cost_share_is_per_row(tables):
     rows = silver.silver_rows(*tables).collect()
     for r in rows:
@@ -54,14 +48,12 @@ def test_cost_share_is_per_row(tables):
     zero = [r for r in rows if r["price"] == 0.0]
     assert zero and all(r["cost_price"] == 0.0 for r in zero)
 
-
 def test_silver_ignores_partitioning(tables):
     o, ln, p, r = tables
     a = silver.silver_rows(o, ln, p, r)
     b = silver.silver_rows(o.repartition(3), ln.repartition(5), p, r.repartition(2))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-
 def test_gold_is_projected_silver(tables):
     rows = silver.silver_rows(*tables)
     gold = silver.gold_features(rows)
@@ -70,14 +62,12 @@ def test_gold_is_projected_silver(tables):
     assert gold.schema["price"].dataType.simpleString() == "float"
     assert gold.count() == rows.count()
 
-
 def test_join_column_order(tables):
     o, ln, p, r = tables
     assert joins.join_items(o, ln).columns[:3] == ["order_id", "customer_id", "order_status"]
     assert joins.join_products(ln, p).count() == ln.count()
     assert joins.join_reviews(ln, r).count() == 14
 
-
 def test_catalog_broadcast_only_when_small(tables):
     p = tables[2]
     assert joins.bounded_broadcast(p, max_rows=1) is p
