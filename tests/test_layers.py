@@ -8,6 +8,7 @@ from pricelake.operators.reports import order_delivery_days
 
 from .fixtures import T, line, lines, order, orders, product, products, review, reviews
 
+
 @pytest.fixture()
 def tables(spark):
     o = orders(spark, [order("o1", T(2023, 1, 1, 23, 59), T(2023, 1, 2, 0, 1)),
