@@ -14,6 +14,31 @@ from .features import LABEL
 #: Forest settings: 50 trees of depth 10, seed 42, every feature at each split.
 TREES, DEPTH, SEED = 50, 10, 42
 MAX_BINS = 128
+#: Share of a task's heap the split statistics of one pass may take, and the budget's bounds in MB.
+STATS_HEAP_SHARE, MIN_STATS_MB, MAX_STATS_MB = 0.25, 16, 256
+
+_UNITS = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+
+
+def _megabytes(size: str) -> float:
+    size = size.strip().lower().rstrip("b")
+    if size and size[-1] in _UNITS:
+        return float(size[:-1]) * _UNITS[size[-1]]
+    return float(size)
+
+
+def stats_budget_mb(spark) -> int:
+    """Memory each training task may spend on split statistics.
+
+    Every concurrent task holds its own statistics, so the heap of an
+    executor (the driver in local mode) is shared by its cores.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    memory = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    budget = memory * STATS_HEAP_SHARE / max(cores, 1)
+    return int(min(MAX_STATS_MB, max(MIN_STATS_MB, budget)))
 
 
 def fit_price_model(train: DataFrame, features: list[str], trees: int = TREES, depth: int = DEPTH,
@@ -27,7 +52,7 @@ def fit_price_model(train: DataFrame, features: list[str], trees: int = TREES, d
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees,
                                    maxDepth=depth, seed=seed, maxBins=max_bins,
                                    featureSubsetStrategy="all", subsamplingRate=1.0,
-                                   maxMemoryInMB=1024)
+                                   maxMemoryInMB=stats_budget_mb(train.sparkSession))
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 
