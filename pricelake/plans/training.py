@@ -140,6 +140,8 @@ def train_run(spark: SparkSession, tables_dir: str, features: list[str] | None =
     }
     example = rows.filter(F.col("split") == "train").select(*features).limit(1)
     run_id = runs.save_run(spark, model, record, runs_root(spark, tables_dir, lake), example)
+    log.info("loaded %d gold rows (6 columns); %d model rows after clean-up and feature selection",
+             gold(spark, tables_dir).count(), record["train_rows"] + record["test_rows"])
     log.info("saved run %s: %s", run_id, record)
     return run_id
 

@@ -29,16 +29,21 @@ def scan_folder(spark: SparkSession, root: str, with_content: bool = False,
     ``modified_after`` (``YYYY-MM-DDTHH:mm:ss``) skips older files at
     listing time, which bounds the bytes read by an incremental landing.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    reader = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+              .option("ignoreMissingFiles", True).option("ignoreCorruptFiles", True))
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
     return _normalise(reader.load(root), with_content)
 
 
 def stream_folder(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Files under ``root`` as a stream: existing files first, then new ones."""
+    """Files under ``root`` as a stream: existing files first, then new ones.
+
+    A file that vanishes or cannot be read is skipped and the stream goes on.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", True))
+              .option("recursiveFileLookup", True)
+              .option("ignoreMissingFiles", True).option("ignoreCorruptFiles", True))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _normalise(reader.load(root), with_content=True)
