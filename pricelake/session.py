@@ -9,13 +9,27 @@ from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution coalesces small shuffle
 #: partitions and splits skewed join partitions (one product can hold a third
-#: of all order lines), and timestamps are read without a time zone.
+#: of all order lines), timestamps are read without a time zone, and the
+#: streams keep their de-duplication state in RocksDB, on local disk and
+#: checkpointed, rather than on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+#: Suggested additions on a large cluster: many shuffle partitions that
+#: adaptive execution coalesces to the advisory size, and larger file splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
 }
 
 LAKE_ROOT_KEY = "pricelake.lake.root"
