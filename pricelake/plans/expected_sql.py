@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose results are fully determined by their inputs.
+"""Expected results, stated in SQL, for the jobs whose output is fully determined by their inputs.
 
 Each ``sql/<job>.sql`` file states, in plain SQL over the source tables
 registered as views under their own names, what the job of that name

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force or their laws on the given tables."""
+"""Jobs without expected SQL, checked against brute force or their laws on the given tables."""
 
 import os
 
