@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "loss_making_requests": requests.loss_making_requests,
     "score_price_requests": requests.score_price_requests,
     "seller_report": requests.seller_report,
+    "asking_price_gap": requests.asking_price_gap,
     "validate_request_stream": streams.validate_request_stream,
     "score_request_stream": streams.score_request_stream,
     "seller_report_stream": streams.seller_report_stream,

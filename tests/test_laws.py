@@ -1,5 +1,6 @@
 """Jobs without expected SQL, checked against brute force or their laws on the given tables."""
 
+import math
 import os
 
 import pytest
@@ -93,3 +94,22 @@ def test_model_without_cost(spark, data_root, scratch):
     assert honest["test_mae"] <= honest["test_rmse"]
     baseline = training.mean_price_baseline_errors(spark, tables_dir).first()
     assert honest["test_mae"] < baseline["mae"]
+
+
+def test_asking_price_gap_matches_scores(spark, data_root, scratch):
+    from pricelake.plans import requests
+    tables_dir = os.path.join(data_root, "sf0.001")
+    gap = {r["seller_id"]: r for r in requests.asking_price_gap(spark, tables_dir, lake=scratch).collect()}
+    scores = requests.score_price_requests(spark, tables_dir, lake=scratch)
+    raw = spark.read.parquet(os.path.join(tables_dir, "price_requests.parquet")).dropDuplicates(["request_id"])
+    rows = (scores.join(raw.filter("asking_price IS NOT NULL").select("request_id", "seller_id", "asking_price"), "request_id")
+            .collect())
+    by_seller = {}
+    for r in rows:
+        asked = math.floor(r["asking_price"] * 100 + 0.5) / 100
+        by_seller.setdefault(r["seller_id"], []).append(asked - r["predicted_price"])
+    assert set(gap) == set(by_seller)
+    for seller, gaps in by_seller.items():
+        assert gap[seller]["requests"] == len(gaps)
+        assert abs(gap[seller]["mean_gap"] - sum(gaps) / len(gaps)) < 1e-9
+        assert abs(gap[seller]["share_above"] - sum(g > 0 for g in gaps) / len(gaps)) < 1e-12
