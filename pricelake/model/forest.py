@@ -69,6 +69,7 @@ def regression_errors(scored: DataFrame, by: str = "split") -> DataFrame:
 
 
 def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
+    """Each feature's share of the forest's split gains."""
     forest = model.stages[-1]
     weights = forest.featureImportances.toArray().tolist()
     return list(zip(features, weights))

@@ -31,10 +31,12 @@ class UnknownRun(LookupError):
 
 
 def model_path(runs_root: str, run_id: str) -> str:
+    """Folder of the model saved under ``run_id``."""
     return f"{runs_root}/models/{run_id}"
 
 
 def runs_path(runs_root: str) -> str:
+    """The runs table under a runs root."""
     return f"{runs_root}/runs"
 
 
@@ -75,4 +77,5 @@ def load_run(spark: SparkSession, runs_root: str, run_id: str) -> PipelineModel:
 
 
 def input_example(spark: SparkSession, runs_root: str, run_id: str) -> DataFrame:
+    """The input example stored with the model of ``run_id``."""
     return spark.read.parquet(f"{model_path(runs_root, run_id)}/input_example")

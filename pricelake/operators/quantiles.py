@@ -138,8 +138,10 @@ def exact_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str,
         h = F.lit(q) * (F.col("_n") - 1)
         k = F.floor(h)
         k1 = F.least(k + 1, F.col("_n") - 1)
-        aggs += [F.max(F.when((F.col("_before") <= k) & (k < F.col("_cum")), F.col("_v"))).alias(f"_{name}_lo"),
-                 F.max(F.when((F.col("_before") <= k1) & (k1 < F.col("_cum")), F.col("_v"))).alias(f"_{name}_hi"),
+        at_k = (F.col("_before") <= k) & (k < F.col("_cum"))
+        at_k1 = (F.col("_before") <= k1) & (k1 < F.col("_cum"))
+        aggs += [F.max(F.when(at_k, F.col("_v"))).alias(f"_{name}_lo"),
+                 F.max(F.when(at_k1, F.col("_v"))).alias(f"_{name}_hi"),
                  F.first(h - k).alias(f"_{name}_f")]
     grouped = walked.groupBy("_g").agg(*aggs)
     outputs = [(F.col(f"_{name}_lo") + F.col(f"_{name}_f") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))

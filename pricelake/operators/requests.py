@@ -90,6 +90,7 @@ def loss_making_by_seller(requests: DataFrame) -> DataFrame:
 
 
 def with_tiers(df: DataFrame) -> DataFrame:
+    """Add the delivery and review tiers of each request's inputs."""
     return (df.withColumn("delivery_tier", delivery_tier("delivery_days"))
             .withColumn("review_tier", review_tier("review_score")))
 

@@ -15,6 +15,7 @@ GOLD_TABLE = "gold/price_features"
 
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    """The named source tables of a folder, in order."""
     return [read_table(spark, tables_dir, n) for n in names]
 
 

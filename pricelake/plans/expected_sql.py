@@ -13,8 +13,10 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 
 def names() -> list[str]:
+    """Jobs that have an expected-result SQL file."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
 
 
 def load(name: str) -> str:
+    """The SQL stating what the job ``name`` returns."""
     return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")

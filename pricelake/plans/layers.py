@@ -27,25 +27,30 @@ LAYER_SOURCES = ["order_headers", "order_lines", "product_catalog", "order_revie
 
 
 def join_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order headers attached to their lines; orphans on either side drop out."""
     orders, lines = tables(spark, tables_dir, "order_headers", "order_lines")
     return joins.join_items(orders, lines)
 
 
 def join_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their product attributes (null for unknown products)."""
     lines, products = tables(spark, tables_dir, "order_lines", "product_catalog")
     return joins.join_products(lines, products)
 
 
 def join_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines times each review of their order (null review columns if none)."""
     lines, reviews = tables(spark, tables_dir, "order_lines", "order_reviews")
     return joins.join_reviews(lines, reviews)
 
 
 def require_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that carry both a price and a freight value."""
     return silver_ops.require_amounts(*tables(spark, tables_dir, "order_lines"))
 
 
 def item_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each priced line's float price and its random 50-80 % cost estimate."""
     return silver_ops.item_cost_estimate(*tables(spark, tables_dir, "order_lines"))
 
 

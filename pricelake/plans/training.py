@@ -23,22 +23,27 @@ RUNS_DIR = "runs"
 # -- the clean-up, one step at a time ------------------------------------------------------
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows with no missing value in any gold column."""
     return cleaning.drop_incomplete(gold(spark, tables_dir))
 
 
 def trim_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete gold rows priced strictly between zero and the exact p99."""
     return cleaning.trim_price_outliers(cleaning.drop_incomplete(gold(spark, tables_dir)))
 
 
 def positive_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows whose estimated cost is above zero."""
     return cleaning.positive_cost(gold(spark, tables_dir))
 
 
 def nonnegative_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows whose freight value is zero or more."""
     return cleaning.nonnegative_freight(gold(spark, tables_dir))
 
 
 def plausible_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows delivered within 0 to 100 days."""
     return cleaning.plausible_delivery(gold(spark, tables_dir))
 
 
@@ -83,24 +88,29 @@ def category_price_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def delivery_tier_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How clean sold lines split into delivery tiers per category."""
     return reports.delivery_tier_mix(training_set(spark, tables_dir))
 
 
 def review_tier_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How clean sold lines split into review tiers per category, with mean scores."""
     return reports.review_tier_mix(training_set(spark, tables_dir))
 
 
 def mean_price_baseline_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of always predicting the mean price: the bar a model must clear."""
     return reports.mean_price_baseline(training_set(spark, tables_dir))
 
 
 # -- features, split and the forest ---------------------------------------------------------
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model's features and label from the training rows."""
     return feats.select_features(training_set(spark, tables_dir))
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model rows tagged train or test, repeatably."""
     return feats.split_train_test(select_features(spark, tables_dir))
 
 
@@ -147,11 +157,13 @@ def train_run(spark: SparkSession, tables_dir: str, features: list[str] | None =
 
 
 def runs_root(spark: SparkSession, tables_dir: str, lake: str | None = None) -> str:
+    """Where the runs table and saved models of a source folder live."""
     return f"{source_lake(spark, tables_dir, lake)}/{RUNS_DIR}"
 
 
 def run_record(spark: SparkSession, tables_dir: str, run_id: str, lake: str | None = None
                ) -> DataFrame:
+    """The runs-table row of one run."""
     return runs.read_runs(spark, runs_root(spark, tables_dir, lake)).filter(F.col("run_id") == run_id)
 
 

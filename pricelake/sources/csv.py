@@ -40,6 +40,7 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def strip_bom_from_names(df: DataFrame) -> DataFrame:
+    """Drop a byte-order mark from the first column name."""
     first = df.columns[0] if df.columns else None
     if first and first.startswith(BYTE_ORDER_MARK):
         return df.withColumnRenamed(first, first[len(BYTE_ORDER_MARK):])
