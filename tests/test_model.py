@@ -101,3 +101,16 @@ def test_seller_report_follows_from_price(spark, tables_dir, lake):
     assert joined.filter("NOT valid AND size(errors) = 0").count() == 0
     stream = streams.seller_report_stream(spark, tables_dir, lake=lake)
     assert stream.exceptAll(report).count() == 0 and report.exceptAll(stream).count() == 0
+
+
+def test_regression_errors_with_a_fixed_formula(spark):
+    # Prices and a stand-in prediction (cost / 0.65) made up for the test.
+    rows = [("train", 10.0, 6.0), ("train", 20.0, 13.0), ("test", 30.0, 20.0), ("test", 5.0, 3.5)]
+    df = spark.createDataFrame(rows, "split string, price float, cost_price double")
+    scored = df.withColumn("prediction", F.col("cost_price") / 0.65)
+    got = {r["split"]: r for r in forest.regression_errors(scored).collect()}
+    for split in ("train", "test"):
+        errs = [c / 0.65 - p for s, p, c in rows if s == split]
+        assert got[split]["rows"] == len(errs)
+        assert got[split]["mae"] == pytest.approx(sum(abs(e) for e in errs) / len(errs))
+        assert got[split]["rmse"] == pytest.approx((sum(e * e for e in errs) / len(errs)) ** 0.5)
