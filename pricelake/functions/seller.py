@@ -2,7 +2,9 @@
 
 ``p`` is always the price rounded to cents.  A figure is null when an input
 it uses is null; ``least``/``greatest`` skip nulls, so every formula guards
-its inputs explicitly.
+its inputs explicitly.  Spark orders NaN above every number, so the
+thresholds exclude NaN to keep the usual floating-point reading of
+``x > 0`` and ``x >= 4.5``.
 """
 
 from __future__ import annotations
@@ -29,10 +31,10 @@ def gross_profit(price: str | Column, cost: str | Column, freight: str | Column)
 
 
 def profit_margin(profit: str | Column, price: str | Column) -> Column:
-    """Profit as a percentage of price, 0 when the price is not positive."""
+    """Profit as a percentage of price, 0 when the price is not positive (or NaN)."""
     p, g = _col(price), _col(profit)
     return (F.when(p.isNull() | g.isNull(), F.lit(None).cast("double"))
-            .when(p > 0, g / p * 100.0)
+            .when((p > 0) & ~F.isnan(p), g / p * 100.0)
             .otherwise(F.lit(0.0)))
 
 
@@ -57,11 +59,11 @@ def delivery_tier(days: str | Column) -> Column:
 
 
 def review_tier(score: str | Column) -> Column:
-    """'excellent', 'good' or 'low'; a null score gives a null tier."""
+    """'excellent', 'good' or 'low'; a null score gives a null tier and NaN is 'low'."""
     s = _col(score)
     return (F.when(s.isNull(), F.lit(None).cast("string"))
-            .when(s >= EXCELLENT_SCORE, "excellent")
-            .when(s >= GOOD_SCORE, "good")
+            .when((s >= EXCELLENT_SCORE) & ~F.isnan(s), "excellent")
+            .when((s >= GOOD_SCORE) & ~F.isnan(s), "good")
             .otherwise("low"))
 
 

@@ -1,10 +1,10 @@
 """The three joins that refine order lines into silver rows.
 
 All are equi-joins by column name, so each key appears once.  The order
-joins (headers, lines, reviews) share the ``order_id`` key and run
-co-partitioned; the product lookup broadcasts the catalog only when a row
-count check proves it small, and otherwise relies on a shuffle join whose
-skewed product partitions adaptive execution splits.
+joins (headers, lines, reviews) share the ``order_id`` key and are planned
+as shuffle joins whose skewed partitions (a hot order) adaptive execution
+splits; the product lookup broadcasts the catalog only when a row count
+check proves it small, and otherwise is a shuffle join split the same way.
 """
 
 from __future__ import annotations
@@ -56,12 +56,26 @@ def join_reviews(df: DataFrame, reviews: DataFrame) -> DataFrame:
     return joined.select(*df.columns, *_others(reviews, "order_id"))
 
 
-def number_copies(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Number the rows that share ``keys`` 1, 2, ... in column ``name``.
+#: Copies regenerated by one task at most when a group of exact copies is expanded.
+COPY_CHUNK = 10_000
 
-    Rows equal in their keys are exact copies, so which copy gets which
-    number does not change the result.  Run on a frame already partitioned
-    by a prefix of ``keys``, the window adds a sort but no shuffle.
+
+def number_copies(df: DataFrame, keys: list[str], name: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Number exact copies 1, 2, ... in column ``name``; rows sharing ``keys`` are copies.
+
+    Copies are first collapsed into one counted row (combined on the map
+    side, so a group of copies holding a third of all rows costs one row per
+    task) and then regenerated with their numbers in chunks of ``chunk``.
+    Only the chunks of groups larger than one chunk are shuffled, spreading a
+    hot group's expansion over many tasks.  The numbering depends on the data
+    alone, not on partitioning or order.
     """
-    window = Window.partitionBy(*keys).orderBy(*keys)
-    return df.withColumn(name, F.row_number().over(window))
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    last_chunk = F.floor((F.col("_copies") - 1) / chunk)
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    small = chunks.filter(F.col("_copies") <= chunk)
+    large = chunks.filter(F.col("_copies") > chunk).repartition(*keys, "_chunk")
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk)
+    numbered = small.unionByName(large).withColumn(name, F.explode(F.sequence(first, last)))
+    return numbered.drop("_copies", "_chunk")

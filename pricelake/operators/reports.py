@@ -60,11 +60,12 @@ def unknown_product_report(lines: DataFrame, products: DataFrame) -> DataFrame:
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
     """(order, line number) pairs stored more than once, with copies and distinct rows.
 
-    Lines are shuffled once by their key; both aggregations then run within
-    those partitions.  Grouping treats NaN as equal to NaN.
+    Exact copies are counted per distinct row first, combined on the map side
+    so that even a group of copies holding a third of all rows is one row
+    per task; the second aggregation then sees one row per distinct line.
+    Grouping treats NaN as equal to NaN.
     """
-    keyed = lines.repartition("order_id", "order_item_id")
-    distinct_rows = keyed.groupBy(*lines.columns).agg(F.count("*").alias("_n"))
+    distinct_rows = lines.groupBy(*lines.columns).agg(F.count("*").alias("_n"))
     return (distinct_rows.groupBy("order_id", "order_item_id")
             .agg(F.sum("_n").alias("copies"), F.count("*").alias("distinct_rows"))
             .filter(F.col("copies") > 1))

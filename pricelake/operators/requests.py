@@ -121,4 +121,4 @@ def format_figures(figures: DataFrame) -> DataFrame:
         _text(round_cents("price_per_day"), "R$ %.2f").alias("per_day_text"),
         _text(F.col("delivery_days").try_cast("long"), "%d days").alias("days_text"),
         _text(round_half_up("review_score", 1), "%.1f/5").alias("score_text"),
-        F.when(price > 0, _text(round_half_up("profit_margin", 1), "%.1f%%")).alias("margin_text"))
+        F.when(~(price <= 0), _text(round_half_up("profit_margin", 1), "%.1f%%")).alias("margin_text"))

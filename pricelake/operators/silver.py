@@ -35,8 +35,7 @@ def item_cost_estimate(lines: DataFrame, salt: str = COST_SALT) -> DataFrame:
     the line's key and its copy number, so exact repeats get their own draws.
     The cost is derived from the price, so a model fed both leaks its label.
     """
-    priced = number_copies(require_amounts(lines).repartition("order_id"),
-                           ["order_id", "order_item_id"], _LINE_COPY)
+    priced = number_copies(require_amounts(lines), ["order_id", "order_item_id"], _LINE_COPY)
     return (priced
             .withColumn("price", F.col("price").cast("float"))
             .withColumn("cost_price_ratio", cost_share(salt, "order_id", "order_item_id", _LINE_COPY))
@@ -53,15 +52,14 @@ def silver_rows(orders: DataFrame, lines: DataFrame, products: DataFrame, review
     calendar dates, ``delivery_days`` their difference, price a float and
     ``cost_price`` a per-row random share of it.
 
-    Plan: the product lookup runs first, on the narrow lines; lines and
-    reviews are then hash-partitioned by ``order_id`` once, numbered for the
-    cost draw within those partitions, and joined to the headers without a
-    further shuffle.
+    Plan: the product lookup runs first, on the narrow lines; exact copies
+    of lines and of reviews are numbered for the cost draw (collapsed and
+    regenerated, so a hot group of copies never lands in one task); the
+    order joins then shuffle on ``order_id``.
     """
     priced = join_products(require_amounts(lines), products, broadcast_rows)
-    priced = number_copies(priced.repartition("order_id"), ["order_id", "order_item_id"], _LINE_COPY)
-    numbered_reviews = number_copies(reviews.repartition("order_id"), ["order_id", "review_id"],
-                                     _REVIEW_COPY)
+    priced = number_copies(priced, ["order_id", "order_item_id"], _LINE_COPY)
+    numbered_reviews = number_copies(reviews, ["order_id", "review_id"], _REVIEW_COPY)
     joined = join_reviews(join_items(orders, priced), numbered_reviews)
     draw_keys = ("order_id", "order_item_id", _LINE_COPY, "review_id", _REVIEW_COPY)
     out = (joined

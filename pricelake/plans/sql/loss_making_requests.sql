@@ -7,7 +7,7 @@ WITH asked AS (
 ), derived AS (
     SELECT *,
            CASE WHEN price IS NULL OR gross_profit IS NULL THEN NULL
-                WHEN price > 0 THEN gross_profit / price * 100 ELSE 0.0 END AS profit_margin,
+                WHEN price > 0 AND NOT (lower(CAST(price AS VARCHAR)) = 'nan') THEN gross_profit / price * 100 ELSE 0.0 END AS profit_margin,
            CASE WHEN price IS NULL OR delivery_days IS NULL THEN NULL
                 ELSE price / greatest(delivery_days, 1.0) END AS price_per_day,
            gross_profit < 0 AS is_loss

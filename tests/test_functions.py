@@ -47,7 +47,7 @@ def test_delivery_tier(spark, days, tier):
 
 
 @pytest.mark.parametrize("score,tier", [(4.5, "excellent"), (4.4, "good"), (3.5, "good"),
-                                        (3.4, "low"), (None, None)])
+                                        (3.4, "low"), (None, None), (float("nan"), "low")])
 def test_review_tier(spark, score, tier):
     assert one(spark, seller.review_tier, score) == tier
 
@@ -71,6 +71,11 @@ def test_worked_example_figures(spark):
     assert rows[2]["d"] == 60.0 and rows[2]["loss"] is True
 
 
+def test_nan_price_has_zero_margin(spark):
+    df = spark.createDataFrame([(float("nan"), 5.0)], "p double, g double")
+    assert df.select(seller.profit_margin("g", "p")).first()[0] == 0.0
+
+
 def test_zero_profit_is_no_loss(spark):
     assert one(spark, seller.is_loss, 0.0) is False
 

@@ -75,3 +75,15 @@ def test_catalog_broadcast_only_when_small(tables):
     assert joins.bounded_broadcast(p, max_rows=10) is not p
     ln = tables[1]
     assert joins.join_products(ln, p, broadcast_rows=1).count() == ln.count()
+
+
+def test_copy_numbers_for_a_hot_group(spark):
+    # One line repeated 25,000 times (a group of copies far larger than a chunk) beside ordinary lines.
+    hot = spark.range(25000).select(F.lit("hot").alias("order_id"), F.lit(1).alias("order_item_id"))
+    cold = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "order_id string, order_item_id int")
+    numbered = joins.number_copies(hot.unionByName(cold), ["order_id", "order_item_id"], "copy", chunk=1000)
+    got = {(r["order_id"], r["n"], r["lo"], r["hi"], r["d"])
+           for r in numbered.groupBy("order_id").agg(F.count("*").alias("n"), F.min("copy").alias("lo"),
+                                                     F.max("copy").alias("hi"),
+                                                     F.count_distinct("copy").alias("d")).collect()}
+    assert got == {("hot", 25000, 1, 25000, 25000), ("a", 2, 1, 2, 2), ("b", 1, 1, 1, 1)}

@@ -43,6 +43,15 @@ def python_figures(cost, freight, days, asking):
     return p, profit, margin, per_day
 
 
+def python_tier(x, limits, rest, above):
+    if x is None:
+        return None
+    for limit, name in limits:
+        if (x >= limit) if above else (x <= limit):
+            return name
+    return rest
+
+
 def same(a, b):
     if a is None or b is None:
         return a is None and b is None
@@ -62,6 +71,10 @@ def test_rules_and_figures_match_python(spark, rows):
     got = {r["request_id"]: r["errors"] for r in req.validate_requests(df).collect()}
     for i, (cost, freight, days, score, _) in enumerate(rows):
         assert got[i] == python_errors(cost, freight, days, score), rows[i]
+    tiers = {r["request_id"]: r for r in req.with_tiers(req.distinct_requests(df)).collect()}
+    for i, (cost, freight, days, score, _) in enumerate(rows):
+        assert tiers[i]["delivery_tier"] == python_tier(days, [(5, "fast"), (10, "standard")], "slow", above=False)
+        assert tiers[i]["review_tier"] == python_tier(score, [(4.5, "excellent"), (3.5, "good")], "low", above=True)
     figures = {r["request_id"]: r for r in req.figures_at_asking_price(df).collect()}
     for i, (cost, freight, days, score, asking) in enumerate(rows):
         expected = python_figures(cost, freight, days, asking)
