@@ -111,7 +111,9 @@ def exact_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str,
     ranges at approximate quantiles (a bounded sketch per group), so the
     running counts are computed per (group, bucket): a group holding a third
     of all rows is sorted by many tasks, not one.  Bucket offsets come from
-    at most ``buckets`` rows per group.
+    at most ``buckets`` rows per group.  The two per-group side tables
+    (bounds, offsets) are joined normally: adaptive execution broadcasts
+    them once their measured size proves them small.
     """
     v = F.col(column).cast("double")
     group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
@@ -120,7 +122,7 @@ def exact_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str,
     probs = [i / buckets for i in range(1, buckets)]
     bounds = values.groupBy("_g").agg(F.percentile_approx("_v", probs, 10 * buckets).alias("_bounds"))
     counts = values.groupBy("_g", "_v").agg(F.count("*").alias("_c"))
-    bucketed = (counts.join(bounded_group_rows(bounds), "_g")
+    bucketed = (counts.join(bounds, "_g")
                 .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
                 .drop("_bounds"))
     per_bucket = bucketed.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
@@ -130,7 +132,7 @@ def exact_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str,
                .withColumn("_n", F.sum("_bc").over(Window.partitionBy("_g"))).drop("_bc"))
     within = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding,
                                                                        Window.currentRow)
-    walked = (bucketed.join(bounded_group_rows(offsets), ["_g", "_b"])
+    walked = (bucketed.join(offsets, ["_g", "_b"])
               .withColumn("_cum", F.col("_offset") + F.sum("_c").over(within))
               .withColumn("_before", F.col("_cum") - F.col("_c")))
     aggs = [F.first("_n").alias(count_name)]
@@ -150,17 +152,6 @@ def exact_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str,
                           F.col(count_name).cast("bigint").alias(count_name), *outputs)
 
 
-#: Largest per-group side table (bounds, offsets) that is broadcast to the value rows.
-GROUP_BROADCAST_ROWS = 200_000
-
-
-def bounded_group_rows(df: DataFrame) -> DataFrame:
-    """Broadcast a per-group side table when a row-count check proves it small."""
-    if df.limit(GROUP_BROADCAST_ROWS + 1).count() <= GROUP_BROADCAST_ROWS:
-        return F.broadcast(df)
-    return df
-
-
 def approx_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str, float],
                         accuracy: int = 10_000, count_name: str = "rows") -> DataFrame:
     """Approximate quantiles per group with a bounded sketch per group.
