@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_day, days_between
@@ -23,7 +23,7 @@ def require_amounts(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
 
 
-def cost_share(salt: str, *keys: str) -> "F.Column":
+def cost_share(salt: str, *keys: str) -> Column:
     """Per-row cost share of the price, uniform in [0.5, 0.8)."""
     return keyed_uniform(salt, *keys) * COST_SHARE_SPAN + COST_SHARE_LOW
 
