@@ -48,7 +48,7 @@ def strip_bom_from_names(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV export that :func:`scan_csv` reads back unchanged."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """Write a new CSV export that :func:`scan_csv` reads back unchanged; an existing path is an error."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
