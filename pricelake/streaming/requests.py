@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -23,7 +24,10 @@ def dedupe_requests(requests: DataFrame, lateness: str | None = None) -> DataFra
     which bounds the state but drops retries arriving later than that.
     """
     if lateness:
-        return requests.withWatermark("sent_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+        # Watermarks need a zoned timestamp; sent_at is recorded without a zone.
+        timed = requests.withColumn("_event_time", F.col("sent_at").cast("timestamp"))
+        return (timed.withWatermark("_event_time", lateness)
+                .dropDuplicatesWithinWatermark(["request_id"]).drop("_event_time"))
     return requests.dropDuplicates(["request_id"])
 
 

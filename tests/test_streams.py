@@ -26,3 +26,13 @@ def test_validate_stream_restart(spark, data_root, scratch):
     valid = req.with_validation(req.distinct_requests(source)).filter("valid").count()
     assert scoring_input.count() == valid
     assert scoring_input.select("request_id").distinct().count() == valid
+
+
+def test_bounded_dedupe_matches_batch(spark, data_root, scratch):
+    # With a lateness far beyond the table's span, the watermark drops no retry.
+    tables_dir = os.path.join(data_root, "sf0.001")
+    quarantine = streams.validate_request_stream(spark, tables_dir, lake=f"{scratch}/lake", lateness="3650 days")
+    source = spark.read.parquet(os.path.join(tables_dir, "price_requests.parquet"))
+    expected = req.with_validation(req.distinct_requests(source)).filter("NOT valid").drop("valid")
+    assert quarantine.count() == expected.count()
+    assert quarantine.exceptAll(expected.select(*quarantine.columns)).count() == 0
