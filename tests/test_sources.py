@@ -81,3 +81,28 @@ def test_union_parts_aligns_by_name(spark, scratch):
     b.write.parquet(f"{scratch}/p2")
     got = parquet.union_parts(spark, [f"{scratch}/p1", f"{scratch}/p2"], ["order_id", "order_item_id", "seller_id"])
     assert sorted(tuple(r) for r in got.collect()) == [("o1", 1, None), ("o2", 2, "s2")]
+
+
+def test_single_file_layer_write(spark, scratch):
+    from pricelake.sources.sinks import write_table
+    df = spark.range(1000).repartition(7)
+    write_table(df, f"{scratch}/one", single_file=True)
+    files = [f for f in os.listdir(f"{scratch}/one") if f.endswith(".parquet")]
+    assert len(files) == 1 and spark.read.parquet(f"{scratch}/one").count() == 1000
+    write_table(spark.range(5), f"{scratch}/one")
+    assert spark.read.parquet(f"{scratch}/one").count() == 5, "a layer write replaces the table"
+
+
+def test_cli_raw_job(spark, scratch):
+    from pricelake import cli
+    frames = {
+        "order_headers": [("o1", "c1", "delivered", T(2023, 1, 1), T(2023, 1, 1), None, T(2023, 1, 3), T(2023, 1, 9))],
+        "order_lines": [("o1", 1, "p1", "s1", T(2023, 1, 2), 10.0, 1.5)],
+        "product_catalog": [("p1", "cat", 1, 2, 3, 4.0, 5.0, 6.0, 7.0)],
+        "order_reviews": [("r1", "o1", "5", None, "ok", T(2023, 1, 6), None)],
+    }
+    for name, rows in frames.items():
+        csv.write_csv(spark.createDataFrame(rows, schemas.SOURCE_SCHEMAS[name]), layers.raw_path(scratch, name))
+    assert cli.main(["refresh_bronze", scratch, "--out", f"{scratch}/counts"]) == 0
+    counts = {r["table_name"]: r["row_count"] for r in spark.read.parquet(f"{scratch}/counts").collect()}
+    assert counts == {name: 1 for name in frames}
