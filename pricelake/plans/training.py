@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..model import features as feats
 from ..model import forest, runs
 from ..operators import cleaning, reports
-from ..operators.quantiles import approx_quantiles_by, exact_quantile, exact_quantiles_by
+from ..operators.quantiles import approx_quantiles_by, exact_quantiles_by
 from ..schemas import GOLD_COLUMNS
 from ..session import source_lake
 from .common import gold
@@ -19,6 +19,18 @@ log = logging.getLogger(__name__)
 
 RUNS_DIR = "runs"
 
+# Exact price bounds of written gold tables.  A rewrite produces new file
+# names, so a bound is keyed by the application and the files it was taken on.
+_BOUNDS: dict[tuple, float | None] = {}
+
+
+def price_bound_of(spark: SparkSession, gold_table: DataFrame) -> float | None:
+    """Exact p99 of price over the complete rows of a written gold table, computed once per table."""
+    key = (spark.sparkContext.applicationId, tuple(sorted(gold_table.inputFiles())))
+    if key not in _BOUNDS:
+        _BOUNDS[key] = cleaning.price_bound(cleaning.drop_incomplete(gold_table))
+    return _BOUNDS[key]
+
 
 # -- the clean-up, one step at a time ------------------------------------------------------
 
@@ -29,7 +41,8 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete gold rows priced strictly between zero and the exact p99."""
-    return cleaning.trim_price_outliers(cleaning.drop_incomplete(gold(spark, tables_dir)))
+    table = gold(spark, tables_dir)
+    return cleaning.trim_price_outliers(cleaning.drop_incomplete(table), bound=price_bound_of(spark, table))
 
 
 def positive_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +62,8 @@ def plausible_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold rows that survive the whole clean-up, six gold columns."""
-    rows, bound = cleaning.training_rows(gold(spark, tables_dir))
+    table = gold(spark, tables_dir)
+    rows, bound = cleaning.training_rows(table, price_bound_of(spark, table))
     log.info("price bound (p99) %s", bound)
     return rows
 
@@ -57,14 +71,15 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the gold table as loaded and after the clean-up."""
     loaded = gold(spark, tables_dir)
-    cleaned, _ = cleaning.training_rows(loaded)
+    cleaned, _ = cleaning.training_rows(loaded, price_bound_of(spark, loaded))
     return reports.stage_counts(loaded, cleaned)
 
 
 def price_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact p99 of price over the complete gold rows, with their count."""
-    complete = cleaning.drop_incomplete(gold(spark, tables_dir))
-    bound = exact_quantile(complete, "price", cleaning.PRICE_OUTLIER_QUANTILE)
+    table = gold(spark, tables_dir)
+    complete = cleaning.drop_incomplete(table)
+    bound = price_bound_of(spark, table)
     return complete.agg(F.count("*").alias("rows")).select(
         "rows", F.lit(bound).cast("double").alias("p99"))
 
