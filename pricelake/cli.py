@@ -57,6 +57,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_line_summary": reports.product_line_summary,
     "distinct_products_approx": reports.distinct_products_approx,
     "review_score_numbers": reports.review_score_numbers,
+    "category_names_coverage": reports.category_names_coverage,
     "validate_requests": requests.validate_requests,
     "conform_requests": requests.conform_requests,
     "delivery_tiers": requests.delivery_tiers,

@@ -150,3 +150,19 @@ def mean_price_baseline(training: DataFrame) -> DataFrame:
         F.avg(F.abs(price - F.lit(mean))).alias("mae"),
         F.sqrt(F.avg(F.pow(price - F.lit(mean), 2))).alias("rmse"))
 
+
+
+def category_names_coverage(products: DataFrame, lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Catalog categories (as stored) without an English name, with their products and lines.
+
+    Lines are counted per product first (map-side combined, so a hot product
+    is one row per task) and joined to the catalog, which has one row per
+    product.
+    """
+    missing = (products.filter(F.col("product_category_name").isNotNull())
+               .join(names.select("product_category_name"), "product_category_name", "left_anti"))
+    lines_per_product = lines.groupBy("product_id").agg(F.count("*").alias("_lines"))
+    return (missing.join(lines_per_product, "product_id", "left")
+            .groupBy("product_category_name")
+            .agg(F.count("*").alias("products"),
+                 F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines")))

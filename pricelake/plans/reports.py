@@ -52,3 +52,9 @@ def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_score_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored review score text, its number and how many reviews carry it."""
     return reports.review_score_numbers(*tables(spark, tables_dir, "order_reviews"))
+
+
+def category_names_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog categories without an English name, with their product and line counts."""
+    return reports.category_names_coverage(
+        *tables(spark, tables_dir, "product_catalog", "order_lines", "category_names"))
