@@ -93,7 +93,7 @@ RAW_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the job and show or write its result."""
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="pricelake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted({**JOBS, **RAW_JOBS}))
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet here")
