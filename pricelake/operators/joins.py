@@ -1,10 +1,9 @@
 """The three joins that refine order lines into silver rows.
 
-All are equi-joins by column name, so each key appears once.  The order
-joins (headers, lines, reviews) share the ``order_id`` key and are planned
-as shuffle joins whose skewed partitions (a hot order) adaptive execution
-splits; the product lookup broadcasts the catalog only when a row count
-check proves it small, and otherwise is a shuffle join split the same way.
+All are equi-joins by column name, so each key appears once.  Adaptive
+execution decides from measured bytes whether a side is broadcast, and splits
+the skewed partitions of a shuffle join where the next step needs no other
+rows of the same key together.
 """
 
 from __future__ import annotations
@@ -12,21 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that a lookup join broadcasts.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table, which is then joined by shuffle instead.
-    """
-    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _others(df: DataFrame, key: str) -> list[str]:
     return [c for c in df.columns if c != key]
 
@@ -40,10 +24,9 @@ def join_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select("order_id", *_others(orders, "order_id"), *_others(lines, "order_id"))
 
 
-def join_products(lines: DataFrame, products: DataFrame,
-                  broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Look up each line's product; an unknown product gives null product columns."""
-    joined = lines.join(bounded_broadcast(products, broadcast_rows), "product_id", "left")
+    joined = lines.join(products, "product_id", "left")
     return joined.select(*lines.columns, *_others(products, "product_id"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_day, days_between
 from ..functions.draws import keyed_uniform
 from ..schemas import GOLD_COLUMNS
-from .joins import BROADCAST_ROW_LIMIT, join_items, join_products, join_reviews, number_copies
+from .joins import join_items, join_products, join_reviews, number_copies
 
 #: Salt of the per-row cost draw.
 COST_SALT = "cost"
@@ -44,7 +44,7 @@ def item_cost_estimate(lines: DataFrame, salt: str = COST_SALT) -> DataFrame:
 
 
 def silver_rows(orders: DataFrame, lines: DataFrame, products: DataFrame, reviews: DataFrame,
-                salt: str = COST_SALT, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                salt: str = COST_SALT) -> DataFrame:
     """Join, date, filter and cost the order lines into silver rows.
 
     One row per priced line whose order exists, times each review of the
@@ -52,13 +52,14 @@ def silver_rows(orders: DataFrame, lines: DataFrame, products: DataFrame, review
     calendar dates, ``delivery_days`` their difference, price a float and
     ``cost_price`` a per-row random share of it.
 
-    Plan: the product lookup runs first, on the narrow lines; exact copies
-    of lines and of reviews are numbered for the cost draw (collapsed and
-    regenerated, so a hot group of copies never lands in one task); the
+    Plan: exact copies of lines and of reviews are numbered for the cost draw
+    first, on the narrow tables (collapsed and regenerated, so a hot group of
+    copies never lands in one task).  The product lookup comes between two
+    shuffles on other keys, so a hot product's partition can be split.  The
     order joins then shuffle on ``order_id``.
     """
-    priced = join_products(require_amounts(lines), products, broadcast_rows)
-    priced = number_copies(priced, ["order_id", "order_item_id"], _LINE_COPY)
+    numbered = number_copies(require_amounts(lines), ["order_id", "order_item_id"], _LINE_COPY)
+    priced = join_products(numbered, products)
     numbered_reviews = number_copies(reviews, ["order_id", "review_id"], _REVIEW_COPY)
     joined = join_reviews(join_items(orders, priced), numbered_reviews)
     draw_keys = ("order_id", "order_item_id", _LINE_COPY, "review_id", _REVIEW_COPY)

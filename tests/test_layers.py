@@ -69,12 +69,31 @@ def test_join_column_order(tables):
     assert joins.join_products(ln, p).count() == ln.count()
     assert joins.join_reviews(ln, r).count() == 14
 
-def test_catalog_broadcast_only_when_small(tables):
-    p = tables[2]
-    assert joins.bounded_broadcast(p, max_rows=1) is p
-    assert joins.bounded_broadcast(p, max_rows=10) is not p
-    ln = tables[1]
-    assert joins.join_products(ln, p, broadcast_rows=1).count() == ln.count()
+def test_a_hot_product_is_split(spark):
+    """Half of the lines name one product; its rows reach several tasks of the product join."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    n = F.col("id")
+    lines = spark.range(200_000).select(
+        n.cast("string").alias("order_id"), F.lit(1).alias("order_item_id"),
+        F.when(n % 2 == 0, "hot").otherwise(n.cast("string")).alias("product_id"),
+        F.lit(10.0).alias("price"), F.lit(1.0).alias("freight_value"))
+    products = spark.range(1_000).select(n.cast("string").alias("product_id")).unionByName(
+        spark.range(1).select(F.lit("hot").alias("product_id"))).withColumn("product_category_name", F.lit("toys"))
+    dates = [F.lit("2024-01-01").cast("timestamp_ntz").alias(c) for c in ("order_approved_at", "order_delivered_customer_date")]
+    orders = spark.range(200_000).select(n.cast("string").alias("order_id"), *dates)
+    reviews = spark.range(10).select(n.cast("string").alias("order_id"), n.cast("string").alias("review_id"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = silver.silver_rows(orders, lines, products, reviews)
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_copy_numbers_for_a_hot_group(spark):
