@@ -1,6 +1,6 @@
 """Command line: run a job over a folder of source tables.
 
-    python -m pricelake.cli <job> <tables_dir> [--out PATH] [--show N]
+    python -m pricelake.cli <job> <tables_dir> [--out PATH] [--show N] [--run-id ID]
 
 Jobs that need a lake location use ``pricelake.lake.root`` or the shared
 ``spark.checkpoint.dir`` of the session.  Any failure exits non-zero.
@@ -9,6 +9,7 @@ Jobs that need a lake location use ``pricelake.lake.root`` or the shared
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -41,6 +42,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mean_price_baseline_errors": training.mean_price_baseline_errors,
     "select_features": training.select_features,
     "split_train_test": training.split_train_test,
+    "split_by_order": training.split_by_order,
     "input_example": training.input_example,
     "train_price_model": training.train_price_model,
     "price_model_without_cost": training.price_model_without_cost,
@@ -66,6 +68,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "seller_figures_at_asking_price": requests.seller_figures_at_asking_price,
     "format_figures": requests.format_figures,
     "loss_making_requests": requests.loss_making_requests,
+    "price_request_lateness": requests.price_request_lateness,
     "score_price_requests": requests.score_price_requests,
     "seller_report": requests.seller_report,
     "asking_price_gap": requests.asking_price_gap,
@@ -98,11 +101,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--run-id", help="score with this saved model instead of the newest")
     args = parser.parse_args(argv)
     from .session import build_session
     spark = build_session()
     job = JOBS.get(args.job) or RAW_JOBS[args.job]
-    result = job(spark, args.tables_dir)
+    chosen = {} if args.run_id is None else {"run_id": args.run_id}
+    if chosen and "run_id" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} uses no saved model")
+    result = job(spark, args.tables_dir, **chosen)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -28,8 +28,8 @@ def present_features(df: DataFrame, wanted: list[str] | None = None) -> list[str
     return present
 
 
-def select_features(training: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Features and label of the model rows.
+def select_features(training: DataFrame, features: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Features and label of the model rows, after any ``keep`` columns.
 
     The review score is read as a number (never a category: 4.2 lies between
     4 and 5); rows whose score text is not a number drop.
@@ -37,7 +37,7 @@ def select_features(training: DataFrame, features: list[str] | None = None) -> D
     present = present_features(training, features)
     cols = [(text_to_number(c) if c == "review_score" else F.col(c)).cast(FEATURE_TYPES[c]).alias(c)
             for c in present]
-    rows = training.select(*cols, F.col(LABEL).cast("float").alias(LABEL))
+    rows = training.select(*keep, *cols, F.col(LABEL).cast("float").alias(LABEL))
     if "review_score" in present:
         rows = rows.filter(F.col("review_score").isNotNull())
     return rows
@@ -51,5 +51,10 @@ def split_train_test(rows: DataFrame, test_fraction: float = TEST_FRACTION,
     depend on partitioning or order and needs no shuffle.  Equal rows share
     a side; the per-row cost draw makes such rows rare.
     """
-    draw = hashed_uniform(seed, *rows.columns)
+    return split_by(rows, *rows.columns, test_fraction=test_fraction, seed=seed)
+
+
+def split_by(rows: DataFrame, *keys: str, test_fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
+    """Tag rows 'train' or 'test' by the hash of their keys, so that rows with equal keys share a side."""
+    draw = hashed_uniform(seed, *keys)
     return rows.withColumn("split", F.when(draw < test_fraction, "test").otherwise("train"))

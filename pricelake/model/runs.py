@@ -12,7 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+                               StructField, StructType, TimestampType)
+
+from ..sources.parquet import read_if_present
 
 RUN_SCHEMA = StructType([
     StructField("run_id", StringType(), False), StructField("n_estimators", IntegerType()),
@@ -21,6 +23,8 @@ RUN_SCHEMA = StructType([
     StructField("train_mae", DoubleType()), StructField("test_mae", DoubleType()),
     StructField("train_rmse", DoubleType()), StructField("test_rmse", DoubleType())])
 
+#: Column of the stored runs table that orders the runs; not part of a run's record.
+SAVED_AT = "saved_at"
 
 # Saved models never change, so a loaded model is reused for the rest of the application.
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
@@ -51,16 +55,27 @@ def save_run(spark: SparkSession, model: PipelineModel, record: dict, runs_root:
     if example is not None:
         example.limit(1).write.mode("overwrite").parquet(f"{model_path(runs_root, run_id)}/input_example")
     row = {**{f.name: None for f in RUN_SCHEMA.fields}, **record, "run_id": run_id}
-    spark.createDataFrame([row], RUN_SCHEMA).write.mode("append").parquet(runs_path(runs_root))
+    saved = spark.createDataFrame([row], RUN_SCHEMA).withColumn(SAVED_AT, F.current_timestamp())
+    saved.write.mode("append").parquet(runs_path(runs_root))
     return run_id
 
 
 def read_runs(spark: SparkSession, runs_root: str) -> DataFrame:
     """All recorded runs (empty when none has been saved)."""
-    try:
-        return spark.read.schema(RUN_SCHEMA).parquet(runs_path(runs_root))
-    except Exception:
-        return spark.createDataFrame([], RUN_SCHEMA)
+    return _saved(spark, runs_root).drop(SAVED_AT)
+
+
+def _saved(spark: SparkSession, runs_root: str) -> DataFrame:
+    schema = StructType([*RUN_SCHEMA.fields, StructField(SAVED_AT, TimestampType())])
+    found = read_if_present(spark, runs_path(runs_root), schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def newest_run(spark: SparkSession, runs_root: str, features: list[str]) -> str | None:
+    """Id of the run with these features that was saved last, if any."""
+    newest = (_saved(spark, runs_root).filter(F.col("features") == F.array(*[F.lit(f) for f in features]))
+              .orderBy(F.desc_nulls_last(SAVED_AT), "run_id").select("run_id").first())
+    return newest["run_id"] if newest else None
 
 
 def load_run(spark: SparkSession, runs_root: str, run_id: str) -> PipelineModel:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.silver import gold_features, silver_rows
 from ..session import source_lake
+from ..sources.parquet import read_if_present
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
 SILVER_TABLE = "silver/order_lines_reviewed"
 GOLD_TABLE = "gold/price_features"
+#: The source tables that silver and gold are made of.
+SOURCES = ("order_headers", "order_lines", "product_catalog", "order_reviews")
 
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -21,8 +25,7 @@ def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows computed from the source tables (not written)."""
-    orders, lines, products, reviews = tables(spark, tables_dir, "order_headers", "order_lines",
-                                              "product_catalog", "order_reviews")
+    orders, lines, products, reviews = tables(spark, tables_dir, *SOURCES)
     return silver_rows(orders, lines, products, reviews)
 
 
@@ -31,15 +34,34 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_features(silver(spark, tables_dir))
 
 
+def _source_version(spark: SparkSession, tables_dir: str) -> str | None:
+    """Digest of the names, sizes and times of the source tables' files; None if they are not Parquet tables."""
+    paths = [f"{tables_dir}/{name}.parquet" for name in SOURCES]
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.concat_ws("-", F.hex(F.bit_xor(mark)), F.count("*"))).first()[0]
+
+
 def gold(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """The gold table of the source folder's lake, written on first use.
+    """The gold table of the source folder's lake.
 
-    The training and analysis jobs read gold from storage, as the refining
-    job leaves it, instead of re-running the joins each time.
+    The training and analysis jobs read gold from storage instead of
+    re-running the joins each time.  It is built once for each version of
+    the source tables, so changed tables are never answered from an old
+    one.  A folder of CSV exports has the gold table that refreshing its
+    layers wrote.
     """
-    path = f"{source_lake(spark, tables_dir, lake)}/{GOLD_TABLE}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    root, version = source_lake(spark, tables_dir, lake), _source_version(spark, tables_dir)
+    if version is None:
+        return spark.read.parquet(f"{root}/{GOLD_TABLE}")
+    path = f"{root}/{GOLD_TABLE}_by_source/{version}"
+    found = read_if_present(spark, path)
+    if found is None:
         write_table(gold_rows(spark, tables_dir), path)
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path)
+    return found

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from ..operators import requests as req
 from ..schemas import PRICE_REQUESTS
 from ..session import source_lake
+from ..sources.parquet import read_if_present
 from ..sources.tables import stream_table
 from ..streaming.requests import dedupe_requests, start_batches
 from .requests import REPORT_COLUMNS, load_scoring_model, report_rows, scored_requests
@@ -27,12 +28,10 @@ def _base(spark: SparkSession, tables_dir: str, name: str, lake: str | None) ->
 
 def _read_output(spark: SparkSession, path: str, columns: list[str],
                  schema: StructType | None = None) -> DataFrame:
-    try:
+    if schema is None:
         return spark.read.parquet(path).select(*columns)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema).select(*columns)
+    found = read_if_present(spark, path)
+    return (spark.createDataFrame([], schema) if found is None else found).select(*columns)
 
 
 def _run(query) -> None:

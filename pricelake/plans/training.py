@@ -11,13 +11,16 @@ from ..model import features as feats
 from ..model import forest, runs
 from ..operators import cleaning, reports
 from ..operators.quantiles import approx_quantiles_by, exact_quantiles_by
+from ..operators.silver import gold_features
 from ..schemas import GOLD_COLUMNS
 from ..session import source_lake
-from .common import gold
+from .common import gold, silver
 
 log = logging.getLogger(__name__)
 
 RUNS_DIR = "runs"
+#: How the model rows are dealt out for the forest.
+PARTITION_ROWS, LEAST_PARTITIONS = 250_000, 16
 
 # Exact price bounds of written gold tables.  A rewrite produces new file
 # names, so a bound is keyed by the application and the files it was taken on.
@@ -129,6 +132,17 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.split_train_test(select_features(spark, tables_dir))
 
 
+def split_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model rows with their order, all rows of an order on the same side.
+
+    Several reviews of an order make copies of its lines; a split by rows
+    could put one in the train and one in the test part.
+    """
+    bound = price_bound_of(spark, gold(spark, tables_dir))
+    rows, _ = cleaning.training_rows(gold_features(silver(spark, tables_dir), keep=("order_id",)), bound)
+    return feats.split_by(feats.select_features(rows, keep=("order_id",)), "order_id")
+
+
 def input_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One train row's four features, the example stored with a model."""
     split = split_train_test(spark, tables_dir)
@@ -136,16 +150,15 @@ def input_example(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_rows(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
-    """Split model rows, spread over all cores and checkpointed.
+    """Split model rows with some of the features, checkpointed.
 
-    The forest rereads them once per tree level; a small table would
-    otherwise sit in the single partition adaptive execution coalesced it to.
+    All models share one split, drawn before features are left out.  The
+    forest rereads the rows once per tree level and its samples depend on
+    how they are dealt out, so that follows from the rows alone.
     """
-    rows = feats.split_train_test(feats.select_features(training_set(spark, tables_dir), features))
-    parallelism = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    return rows.checkpoint(eager=True)
+    parts = gold(spark, tables_dir).count() // PARTITION_ROWS + LEAST_PARTITIONS
+    rows = split_train_test(spark, tables_dir)
+    return rows.repartition(parts, *rows.columns).select(*features, feats.LABEL, "split").checkpoint(eager=True)
 
 
 def train_run(spark: SparkSession, tables_dir: str, features: list[str] | None = None,
@@ -165,8 +178,6 @@ def train_run(spark: SparkSession, tables_dir: str, features: list[str] | None =
     }
     example = rows.filter(F.col("split") == "train").select(*features).limit(1)
     run_id = runs.save_run(spark, model, record, runs_root(spark, tables_dir, lake), example)
-    log.info("loaded %d gold rows (6 columns); %d model rows after clean-up and feature selection",
-             gold(spark, tables_dir).count(), record["train_rows"] + record["test_rows"])
     log.info("saved run %s: %s", run_id, record)
     return run_id
 
@@ -184,12 +195,10 @@ def run_record(spark: SparkSession, tables_dir: str, run_id: str, lake: str | No
 
 def latest_run(spark: SparkSession, tables_dir: str, features: list[str] | None = None,
                lake: str | None = None) -> str:
-    """Id of a saved run with these features, training one if there is none."""
+    """Id of the newest saved run with these features, training one if there is none."""
     features = features or feats.ALL_FEATURES
-    saved = (runs.read_runs(spark, runs_root(spark, tables_dir, lake))
-             .filter(F.col("features") == F.array(*[F.lit(f) for f in features]))
-             .select("run_id").limit(1).collect())
-    return saved[0]["run_id"] if saved else train_run(spark, tables_dir, features, lake)
+    newest = runs.newest_run(spark, runs_root(spark, tables_dir, lake), features)
+    return newest or train_run(spark, tables_dir, features, lake)
 
 
 def train_price_model(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
@@ -213,7 +222,7 @@ def save_run(spark: SparkSession, tables_dir: str, lake: str | None = None) -> D
 def load_run(spark: SparkSession, tables_dir: str, run_id: str | None = None,
              lake: str | None = None) -> DataFrame:
     """Load a saved model by run id and describe it: one row per tree."""
-    run_id = run_id or latest_run(spark, tables_dir, lake=lake)
+    run_id = latest_run(spark, tables_dir, lake=lake) if run_id is None else run_id
     model = runs.load_run(spark, runs_root(spark, tables_dir, lake), run_id)
     trees = model.stages[-1].trees
     rows = [(run_id, i, t.depth, t.numNodes) for i, t in enumerate(trees)]
@@ -221,8 +230,8 @@ def load_run(spark: SparkSession, tables_dir: str, run_id: str | None = None,
 
 
 def fit_price_model(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """The fitted forest's feature importances, one row per feature."""
-    run_id = latest_run(spark, tables_dir, lake=lake)
+    """Fit and save the forest; returns its feature importances, one row per feature."""
+    run_id = train_run(spark, tables_dir, lake=lake)
     model = runs.load_run(spark, runs_root(spark, tables_dir, lake), run_id)
     features = model.stages[0].getInputCols()
     rows = [(run_id, f, float(w)) for f, w in forest.feature_importances(model, features)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -78,5 +79,6 @@ def source_lake(spark: SparkSession, tables_dir: str, explicit: str | None = Non
     """Lake root for the tables of one source folder."""
     if explicit:
         return explicit.rstrip("/")
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    folder = tables_dir.rstrip("/") if re.match(r"\w+:", tables_dir) else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
     return f"{lake_root(spark)}/{digest}"

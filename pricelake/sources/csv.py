@@ -19,8 +19,9 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              multiline: bool = False) -> DataFrame:
     """Read a CSV export with a header row.
 
-    With a schema the columns are typed as declared (the header is matched
-    by position); without one, types are inferred.  ``multiline`` reads
+    With a schema the columns are matched by name and typed as declared: a
+    header with other names is an error, and so is a value that does not fit
+    its type.  Without one, types are inferred.  ``multiline`` reads
     quoted line breaks as part of the field, which makes each file a single
     split, so only tables with free text should use it.
     """
@@ -28,7 +29,11 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
               .option("nullValue", _NULL_MARKER).option("multiLine", multiline)
               .option("encoding", "UTF-8"))
     if schema is not None:
-        df = reader.schema(schema).csv(path)
+        names = header_names(spark, path)
+        if sorted(names) != sorted(schema.names):
+            raise ValueError(f"{path} has the columns {names}, not {schema.names}")
+        in_file_order = StructType([schema[name] for name in names])
+        df = reader.schema(in_file_order).option("mode", "FAILFAST").option("enforceSchema", True).csv(path).select(*schema.names)
     else:
         df = reader.option("inferSchema", True).csv(path)
     return strip_bom_from_names(df)

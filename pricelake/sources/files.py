@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+#: Files that one batch of a followed folder holds at most.
+MAX_FILES = 1_000
+
+
 def _normalise(df: DataFrame, with_content: bool) -> DataFrame:
+    if with_content:  # a file longer than Spark reads into one value would end the job
+        most = int(df.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength", str(2**31 - 1)))
+        df = df.filter(F.col("length") <= most)
     cols = [F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
             F.col("length")]
     if with_content:
@@ -36,7 +43,7 @@ def scan_folder(spark: SparkSession, root: str, with_content: bool = False,
     return _normalise(reader.load(root), with_content)
 
 
-def stream_folder(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def stream_folder(spark: SparkSession, root: str, max_files: int | None = MAX_FILES) -> DataFrame:
     """Files under ``root`` as a stream: existing files first, then new ones.
 
     A file that vanishes or cannot be read is skipped and the stream goes on.

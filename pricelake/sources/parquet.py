@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class NoParquetObjects(FileNotFoundError):
     """Raised when a storage prefix holds no Parquet object."""
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other failure is an error."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scan_parquet_prefix(spark: SparkSession, prefix: str) -> DataFrame:
     """Every ``*.parquet`` object under ``prefix``, at any depth, as one table.
 
@@ -19,7 +32,9 @@ def scan_parquet_prefix(spark: SparkSession, prefix: str) -> DataFrame:
               .option("pathGlobFilter", "*.parquet").option("mergeSchema", True))
     try:
         df = reader.parquet(prefix)
-    except Exception as exc:  # schema inference fails when nothing matches
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise NoParquetObjects(f"no Parquet object under {prefix}") from exc
     if not df.inputFiles():
         raise NoParquetObjects(f"no Parquet object under {prefix}")

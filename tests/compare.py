@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_headers", "order_lines", "product_catalog", "order_reviews", "category_names",
+TABLES = ["request_arrivals", "order_headers", "order_lines", "product_catalog", "order_reviews", "category_names",
           "landed_files", "price_requests"]
 
 
