@@ -107,8 +107,11 @@ def mixing_plan(sized: DataFrame, weights=cyclic_weights, most_repeats: int = 3)
 
 
 def mix_sources(placed: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes the row, to rows with source and place."""
-    return (placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes the row, to rows with source and place.
+
+    The plan has a row for each source of the setting, so it is sent to all tasks.
+    """
+    return (placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", F.col("_whole") + (F.col("place") < F.col("_below")).cast("int"))
             .drop("_source", "_whole", "_below"))
 

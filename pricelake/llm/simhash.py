@@ -147,9 +147,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates, with its own columns.
 
-    Of rows that share that id, one stays.
+    Of rows that share that id, one stays. Rows without an id cannot be told
+    apart and stay. Only the ids of what goes meet the texts: they are far
+    fewer than those of what stays.
     """
-    firsts = stored(near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                    .groupBy("doc_id").count())
-    kept = documents.join(firsts.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept if firsts.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    grouped = near_duplicates(documents).where("doc_id is not null")
+    dropped = stored(grouped.where("doc_id <> component_id").select("doc_id").distinct())
+    kept = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = grouped.groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
