@@ -154,7 +154,11 @@ def pseudonymized(text: str, key: bytes) -> tuple[str, int]:
 
 
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
-    """Add ``n_replaced`` and put pseudonyms into ``text``; other columns stay, a null text stays null."""
+    """Add ``n_replaced`` and put pseudonyms into ``text``; other columns stay, a null text stays null.
+
+    A column of the name ``n_replaced`` is replaced.
+    """
+    documents = documents.drop("n_replaced")
     marks = re.compile(rb"[0-9@=:]")
     at = documents.columns.index("text")
 
@@ -181,4 +185,6 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with pseudonyms for their personal data, with their own columns."""
-    return pseudonymize(documents, secret_key(documents.sparkSession)).select(*documents.columns)
+    renamed = documents.withColumnRenamed("n_replaced", "_own")
+    replaced = pseudonymize(renamed, secret_key(documents.sparkSession)).drop("n_replaced")
+    return replaced.withColumnRenamed("_own", "n_replaced").select(*documents.columns)

@@ -235,5 +235,5 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the base rules and the learned list keep, with their own columns."""
-    judged = judge_documents(documents, rules_from_labels(documents, labels))
-    return judged.where("kept").select(*documents.columns)
+    whole = documents.select("text", F.struct("*").alias("document"))  # columns may have the names of the counts
+    return judge_documents(whole, rules_from_labels(documents, labels)).where("kept").select("document.*")

@@ -29,6 +29,8 @@ WINDOW = 13
 #: With three rounds, two copies of 13 words agree on a symbol start among the first nine; five words are left.
 ROUNDS, LANDMARK_WORDS = 3, 5
 REACH = WINDOW - LANDMARK_WORDS
+PLACES = ["name", "doc_id", "at", "known"]
+PLACES_SCHEMA = "name long, doc_id long, at int, known boolean"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -79,15 +81,35 @@ def _symbols(texts: list[bytes | None], ids: list[int]) -> tuple[np.ndarray, np.
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), np.r_[0, np.cumsum(sizes)].astype(np.int64)
 
 
-def _places(names: np.ndarray, at: np.ndarray, edges: np.ndarray, ids: list[int]) -> pa.RecordBatch:
+def _grouped(name: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of rows sorted by name and document: where names start, each row's name, and if an earlier document has it."""
+    starts = np.flatnonzero(np.r_[True, name[1:] != name[:-1]])
+    group = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(name)]))
+    return starts, group, doc != doc[starts][group]
+
+
+def _places(names: np.ndarray, at: np.ndarray, edges: np.ndarray, ids: list[int], with_first: bool) -> pa.RecordBatch:
+    """Rows for `shared_places`, combined among the texts at hand.
+
+    A place whose name an earlier one of these texts has is known to be
+    shared. It gets a name of its own, so that a passage that very many
+    documents hold sends one document of each batch to the task of its name.
+    """
     text = np.searchsorted(edges, at, "right") - 1
+    doc, place = np.array(ids, np.int64)[text], at - edges[text]
+    known = np.zeros(len(names), bool)
+    if len(names):
+        order = np.lexsort((doc, names))
+        starts, group, later = _grouped(names[order], doc[order])
+        known[order] = np.logical_or.reduceat(later, starts)[group] if with_first else later
+        own = order[later]
+        names[own] = _joined(_mixed(doc[own].view(np.uint64)), place[own].astype(np.uint64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(names.view(np.int64)), pa.array(np.array(ids, np.int64)[text]), pa.array((at - edges[text]).astype(np.int32))],
-        ["name", "doc_id", "at"])
+        [pa.array(names.view(np.int64)), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(known)], PLACES)
 
 
 def landmarks(documents: DataFrame) -> DataFrame:
-    """The landmarks (name, doc_id, at) of all texts, ``at`` counting words from 0."""
+    """The landmarks of all texts (name, doc_id, at, known), ``at`` counting words from 0."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 512) for k in range(0, batch.num_rows, 512)):
@@ -95,10 +117,10 @@ def landmarks(documents: DataFrame) -> DataFrame:
                 symbols, edges = _symbols(part["text"].cast(pa.large_binary()).to_pylist(), ids)
                 at = symbol_starts(symbols)
                 at = at[at + LANDMARK_WORDS < edges[np.searchsorted(edges, at, "right")]]
-                yield _places(sequence_names(symbols, at, LANDMARK_WORDS), at, edges, ids)
+                yield _places(sequence_names(symbols, at, LANDMARK_WORDS), at, edges, ids, with_first=True)
 
     send_package(documents.sparkSession)
-    return documents.select("doc_id", "text").mapInArrow(found, "name long, doc_id long, at int")
+    return documents.select("doc_id", "text").mapInArrow(found, PLACES_SCHEMA)
 
 
 def shared_places(named: DataFrame, with_first: bool) -> DataFrame:
@@ -108,24 +130,22 @@ def shared_places(named: DataFrame, with_first: bool) -> DataFrame:
     sorts the names; the tasks pass over them and remember one document's.
     """
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, doc, at = (np.empty(0, np.int64) for _ in range(3))
+        name, doc, at, known = (np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, bool))
         told = np.empty(0, bool)  # rows of the first document that were handed on
         for batch in batches:
             if not batch.num_rows:
                 continue
-            name, doc, at = (np.r_[old, new.to_numpy()] for old, new in zip((name, doc, at), batch.columns))
+            name, doc, at, known = (
+                np.r_[old, new.to_numpy(zero_copy_only=False)] for old, new in zip((name, doc, at, known), batch.columns))
             told = np.r_[told, np.zeros(batch.num_rows, bool)]
-            starts = np.flatnonzero(np.r_[True, name[1:] != name[:-1]])
-            group = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(name)]))
-            later = doc != doc[starts][group]
-            out = later
-            if with_first:
-                out = np.logical_or.reduceat(later, starts)[group] & ~told
+            starts, group, later = _grouped(name, doc)
+            out = (np.logical_or.reduceat(later, starts)[group] if with_first else later) | known
+            out &= ~told
             yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(at[out].astype(np.int32))], ["doc_id", "at"])
             rest = (group == group[-1]) & ~later
             if not with_first:
                 rest[starts[-1] + 1:] = False
-            name, doc, at, told = name[rest], doc[rest], at[rest], (told | out)[rest]
+            name, doc, at, known, told = name[rest], doc[rest], at[rest], known[rest], (told | out)[rest]
 
     together = named.repartition("name").sortWithinPartitions("name", "doc_id")
     return (together.mapInArrow(shared, "doc_id long, at int")
@@ -133,7 +153,7 @@ def shared_places(named: DataFrame, with_first: bool) -> DataFrame:
 
 
 def _windows(suspects: DataFrame) -> DataFrame:
-    """All windows (name, doc_id, at) that hold a landmark in ``places``."""
+    """All windows (name, doc_id, at, known) that hold a landmark in ``places``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 512) for k in range(0, batch.num_rows, 512)):
@@ -146,9 +166,9 @@ def _windows(suspects: DataFrame) -> DataFrame:
                 np.add.at(change, marks + 1, -1)
                 at = np.flatnonzero(np.cumsum(change[:-1]) > 0)
                 at = at[at + WINDOW < edges[np.searchsorted(edges, at, "right")]]
-                yield _places(sequence_names(symbols, at, WINDOW), at, edges, ids)
+                yield _places(sequence_names(symbols, at, WINDOW), at, edges, ids, with_first=False)
 
-    return suspects.select("doc_id", "text", "places").mapInArrow(found, "name long, doc_id long, at int")
+    return suspects.select("doc_id", "text", "places").mapInArrow(found, PLACES_SCHEMA)
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:

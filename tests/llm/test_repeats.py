@@ -41,3 +41,12 @@ def test_odd_rows(spark):
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["kept_text"]) for r in got) == [(0, long), (1, long), (1, long), (2, "new"), (3, ""), (4, "")]
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_a_passage_of_very_many_documents_meets_as_few(spark):
+    """Each batch of texts sends the places of one document to the task of a shared passage."""
+    shared = " ".join(f"w{k}" for k in range(13))
+    rows = spark.range(3000).repartition(2).selectExpr("id as doc_id", f"concat('{shared} ', id) as text")
+    assert repeats.landmarks(rows).groupBy("name").count().agg({"count": "max"}).first()[0] <= 10
+    got = repeats.remove_repeats(rows)
+    assert got.where("n_removed = 13 and kept_text = string(doc_id)").count() == 2999
