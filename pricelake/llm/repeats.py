@@ -29,8 +29,6 @@ WINDOW = 13
 #: With three rounds, two copies of 13 words agree on a symbol start among the first nine; five words are left.
 ROUNDS, LANDMARK_WORDS = 3, 5
 REACH = WINDOW - LANDMARK_WORDS
-PLACES = ["name", "doc_id", "at", "known"]
-PLACES_SCHEMA = "name long, doc_id long, at int, known boolean"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -92,8 +90,9 @@ def _places(names: np.ndarray, at: np.ndarray, edges: np.ndarray, ids: list[int]
     """Rows for `shared_places`, combined among the texts at hand.
 
     A place whose name an earlier one of these texts has is known to be
-    shared. It gets a name of its own, so that a passage that very many
-    documents hold sends one document of each batch to the task of its name.
+    shared. It takes the name of its document, so that a passage that very
+    many documents hold sends one document of each batch to the task of its
+    name. Known places are stored as ``~at``.
     """
     text = np.searchsorted(edges, at, "right") - 1
     doc, place = np.array(ids, np.int64)[text], at - edges[text]
@@ -102,14 +101,13 @@ def _places(names: np.ndarray, at: np.ndarray, edges: np.ndarray, ids: list[int]
         order = np.lexsort((doc, names))
         starts, group, later = _grouped(names[order], doc[order])
         known[order] = np.logical_or.reduceat(later, starts)[group] if with_first else later
-        own = order[later]
-        names[own] = _joined(_mixed(doc[own].view(np.uint64)), place[own].astype(np.uint64))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(names.view(np.int64)), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(known)], PLACES)
+        names[order[later]] = _mixed(doc[order[later]].view(np.uint64))
+    at = np.where(known, ~place, place).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(doc), pa.array(at)], ["name", "doc_id", "at"])
 
 
 def landmarks(documents: DataFrame) -> DataFrame:
-    """The landmarks of all texts (name, doc_id, at, known), ``at`` counting words from 0."""
+    """The landmarks (name, doc_id, at) of all texts, ``at`` counting words from 0 as `_places` stores it."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 512) for k in range(0, batch.num_rows, 512)):
@@ -120,7 +118,7 @@ def landmarks(documents: DataFrame) -> DataFrame:
                 yield _places(sequence_names(symbols, at, LANDMARK_WORDS), at, edges, ids, with_first=True)
 
     send_package(documents.sparkSession)
-    return documents.select("doc_id", "text").mapInArrow(found, PLACES_SCHEMA)
+    return documents.select("doc_id", "text").mapInArrow(found, "name long, doc_id long, at int")
 
 
 def shared_places(named: DataFrame, with_first: bool) -> DataFrame:
@@ -130,22 +128,22 @@ def shared_places(named: DataFrame, with_first: bool) -> DataFrame:
     sorts the names; the tasks pass over them and remember one document's.
     """
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, doc, at, known = (np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, bool))
+        name, doc, at = (np.empty(0, np.int64) for _ in range(3))
         told = np.empty(0, bool)  # rows of the first document that were handed on
         for batch in batches:
             if not batch.num_rows:
                 continue
-            name, doc, at, known = (
-                np.r_[old, new.to_numpy(zero_copy_only=False)] for old, new in zip((name, doc, at, known), batch.columns))
+            name, doc, at = (np.r_[old, new.to_numpy()] for old, new in zip((name, doc, at), batch.columns))
             told = np.r_[told, np.zeros(batch.num_rows, bool)]
             starts, group, later = _grouped(name, doc)
-            out = (np.logical_or.reduceat(later, starts)[group] if with_first else later) | known
+            out = (np.logical_or.reduceat(later, starts)[group] if with_first else later) | (at < 0)
             out &= ~told
-            yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(at[out].astype(np.int32))], ["doc_id", "at"])
+            place = np.where(at < 0, ~at, at)[out].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(place)], ["doc_id", "at"])
             rest = (group == group[-1]) & ~later
             if not with_first:
                 rest[starts[-1] + 1:] = False
-            name, doc, at, known, told = name[rest], doc[rest], at[rest], known[rest], (told | out)[rest]
+            name, doc, at, told = name[rest], doc[rest], at[rest], (told | out)[rest]
 
     together = named.repartition("name").sortWithinPartitions("name", "doc_id")
     return (together.mapInArrow(shared, "doc_id long, at int")
@@ -153,7 +151,7 @@ def shared_places(named: DataFrame, with_first: bool) -> DataFrame:
 
 
 def _windows(suspects: DataFrame) -> DataFrame:
-    """All windows (name, doc_id, at, known) that hold a landmark in ``places``."""
+    """All windows (name, doc_id, at) that hold a landmark in ``places``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 512) for k in range(0, batch.num_rows, 512)):
@@ -168,7 +166,7 @@ def _windows(suspects: DataFrame) -> DataFrame:
                 at = at[at + WINDOW < edges[np.searchsorted(edges, at, "right")]]
                 yield _places(sequence_names(symbols, at, WINDOW), at, edges, ids, with_first=False)
 
-    return suspects.select("doc_id", "text", "places").mapInArrow(found, PLACES_SCHEMA)
+    return suspects.select("doc_id", "text", "places").mapInArrow(found, "name long, doc_id long, at int")
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
