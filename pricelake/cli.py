@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import landing, layers, reports, requests, streams, training
+from .plans import comments, landing, layers, reports, requests, streams, training
 
 #: Jobs over a folder of Parquet source tables, by name.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -50,6 +50,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "predict_prices": training.predict_prices,
     "save_run": training.save_run,
     "load_run": training.load_run,
+    "choose_price_model": training.choose_price_model,
+    "comment_sentiment": comments.comment_sentiment,
     "order_delivery_days": reports.order_delivery_days,
     "late_delivery_report": reports.late_delivery_report,
     "orphan_line_report": reports.orphan_line_report,
@@ -60,6 +62,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "distinct_products_approx": reports.distinct_products_approx,
     "review_score_numbers": reports.review_score_numbers,
     "category_names_coverage": reports.category_names_coverage,
+    "seller_scorecard": reports.seller_scorecard,
+    "forecast_seller_sales": reports.forecast_seller_sales,
     "validate_requests": requests.validate_requests,
     "conform_requests": requests.conform_requests,
     "delivery_tiers": requests.delivery_tiers,
@@ -79,6 +83,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "supported_files": landing.supported_files,
     "scan_drop_folder": landing.scan_drop_folder,
     "current_landed_objects": landing.current_landed_objects,
+    "audit_landing_area": landing.audit_landing_area,
     "image_catalog": landing.image_catalog,
     "image_captions": landing.image_captions,
     "fetch_objects": landing.fetch_objects,

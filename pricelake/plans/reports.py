@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
+from ..operators import reports, sellers
 from .common import tables
 
 
@@ -58,3 +58,13 @@ def category_names_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog categories without an English name, with their product and line counts."""
     return reports.category_names_coverage(
         *tables(spark, tables_dir, "product_catalog", "order_lines", "category_names"))
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller: orders, revenue, freight, delivery time, late deliveries and review score."""
+    return sellers.seller_scorecard(*tables(spark, tables_dir, "order_headers", "order_lines", "order_reviews"))
+
+
+def forecast_seller_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's revenue for the next three months, and the same forecast for the last three."""
+    return sellers.forecast_sales(*tables(spark, tables_dir, "order_headers", "order_lines"))

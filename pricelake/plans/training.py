@@ -244,3 +244,31 @@ def predict_prices(spark: SparkSession, tables_dir: str, lake: str | None = None
     model = runs.load_run(spark, runs_root(spark, tables_dir, lake), run_id)
     rows = split_train_test(spark, tables_dir)
     return forest.predict(model, rows).select("split", "price", "prediction")
+
+
+def compare_runs(spark: SparkSession, tables_dir: str, run_ids: dict[str, str], lake: str | None = None) -> DataFrame:
+    """Measure saved models, given as name and run id, on the same test rows and choose the one with the least error."""
+    test = split_train_test(spark, tables_dir).filter(F.col("split") == "test").checkpoint(eager=True)
+    found = []
+    for name, run_id in run_ids.items():
+        model = runs.load_run(spark, runs_root(spark, tables_dir, lake), run_id)
+        record = run_record(spark, tables_dir, run_id, lake).first()
+        measured = forest.regression_errors(forest.predict(model, test)).first()
+        if measured is None:
+            raise ValueError("there are no test rows to compare models on")
+        found.append((name, run_id, record["features"], measured["rows"], measured["mae"], measured["rmse"], record["test_mae"]))
+    best = min(found, key=lambda row: row[4])
+    return spark.createDataFrame(
+        [(*row, row is best) for row in found],
+        "model string, run_id string, features array<string>, test_rows long, test_mae double, test_rmse double, "
+        "recorded_mae double, chosen boolean")
+
+
+def choose_price_model(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Train the model with and without the cost feature, and compare the saved runs on the same test rows.
+
+    The cost is derived from the price, so the low error of the model with it is no skill.
+    """
+    run_ids = {"with_cost": train_run(spark, tables_dir, feats.ALL_FEATURES, lake),
+               "without_cost": train_run(spark, tables_dir, feats.FEATURES_WITHOUT_COST, lake)}
+    return compare_runs(spark, tables_dir, run_ids, lake)

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["request_arrivals", "order_headers", "order_lines", "product_catalog", "order_reviews", "category_names",
-          "landed_files", "price_requests"]
+          "landed_files", "price_requests", "removed_files"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
