@@ -33,7 +33,7 @@ HEX = "0123456789abcdef"
 
 FOUND = re.compile(r"""
     (?<![\w.%+-]) (?P<email> [\w.%+-]{1,64} ) (?=@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+)
-  | (?P<phone> (?<![\w+]) (?:\+?1[ .-]?)? (?: \([2-9]\d\d\)[ ]? | [2-9]\d\d[ .-] ) \d{3}[ .-]\d{4} (?!\d) )
+  | (?P<phone> (?<![\w+]) (?:\+?1[ .-]?)? (?: \(\d{3}\)[ ]? | \d{3}[ .-] ) \d{3}[ .-]\d{4} (?!\d) )
   | (?P<card> (?<![\w.]) (?: \d{13,19} | \d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4} | \d{4}[ -]\d{6}[ -]\d{5} ) (?!\w) )
   | (?P<iban> (?<!\w) [A-Z]{2}\d\d (?: [ ]? [A-Z0-9]{4} ){2,7} (?: [ ]? [A-Z0-9]{1,3} )? (?!\w) )
   | (?P<ssn> (?<![\w-]) (?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4} (?![\w-]) )
@@ -115,7 +115,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         account = like(plain[4:], key, kind)
         return _in_place(plain[:2] + iban_digits(plain[:2], account) + account, value)
     if kind == "phone":
-        return _in_place(plain[:-10] + like(plain[-10:], key, kind, lambda n: n[0] > "1"), value)
+        return _in_place(plain[:-10] + like(plain[-10:], key, kind), value)
     if kind == "ssn":
         ordinary = lambda n: n[:3] not in ("000", "666") and n[0] != "9" and n[3:5] != "00" and n[5:] != "0000"
         return _in_place(like(plain, key, kind, ordinary), value)
