@@ -159,7 +159,7 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     A column of the name ``n_replaced`` is replaced.
     """
     documents = documents.drop("n_replaced")
-    marks = re.compile(rb"[0-9@=:]")
+    marks = re.compile(rb"[0-9@=:]|AKIA|ASIA")
     at = documents.columns.index("text")
 
     def row(*values):
