@@ -30,6 +30,12 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEX = "0123456789abcdef"
+#: Characters of an IBAN by its country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 FOUND = re.compile(r"""
     (?<![\w.%+-]) (?P<email> [\w.%+-]{1,64} ) (?=@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+)
@@ -95,6 +101,17 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def iban_in(found: str) -> str | None:
+    """The IBAN that ``found`` starts with; upper-case words and numbers may follow it.
+
+    The length that its country prescribes comes first, then the longest whose check digits are right.
+    """
+    ends = [at for at in range(len(found), 4, -1) if found[at - 1] != " " and found[at:at + 1] in ("", " ")]
+    values = [(found[:end], found[:end].replace(" ", "")) for end in ends]
+    values.sort(key=lambda value: len(value[1]) != IBAN_LENGTHS.get(found[:2]))
+    return next((value for value, plain in values if len(plain) > 11 and iban_digits(plain[:2], plain[4:]) == plain[2:4]), None)
+
+
 def _in_place(new: str, old: str) -> str:
     """The characters of ``new`` with the separators of ``old``."""
     left = iter(new)
@@ -110,8 +127,6 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         body = like(plain[:-1], key, kind)
         return _in_place(body + luhn_digit(body), value)
     if kind == "iban":
-        if iban_digits(plain[:2], plain[4:]) != plain[2:4]:
-            return value
         account = like(plain[4:], key, kind)
         return _in_place(plain[:2] + iban_digits(plain[:2], account) + account, value)
     if kind == "phone":
@@ -140,17 +155,18 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
 
 def pseudonymized(text: str, key: bytes) -> tuple[str, int]:
     """The text with all personal data replaced, and how many values that were."""
-    count = 0
-
-    def replaced(match: re.Match) -> str:
-        nonlocal count
+    parts, count, done, at = [], 0, 0, 0
+    while match := FOUND.search(text, at):
         kind = match.lastgroup if match.lastgroup != "gap" else "card"
-        start, end = (at - match.start() for at in match.span(kind))
-        new = pseudonym(kind, match[kind], key)
-        count += new != match[kind]
-        return match[0][:start] + new + match[0][end:]
-
-    return FOUND.sub(replaced, text), count
+        value, start = match[kind], match.start(kind)
+        if kind == "iban" and not (value := iban_in(value)):
+            at = start + 4  # what follows the first four characters can be of another format
+            continue
+        new = pseudonym(kind, value, key)
+        count += new != value
+        parts += text[done:start], new
+        done = at = start + len(value)
+    return "".join(parts) + text[done:], count
 
 
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
