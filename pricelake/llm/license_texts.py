@@ -1,4 +1,12 @@
-"""Texts of common licences and the short statements that name one."""
+"""Texts of common licences and the short statements that name one.
+
+Longer texts are files in the folder ``license_files``; their names start with the SPDX identifier.
+"""
+
+import re
+from pathlib import Path
+
+FILES = Path(__file__).with_name("license_files")
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -46,12 +54,28 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-FULL_TEXTS = (
-    ("MIT", MIT), ("MIT", "MIT License\n\n" + MIT),
-    ("ISC", ISC), ("ISC", "ISC License\n\n" + ISC),
-    ("BSD-2-Clause", BSD_OPENING + BSD_CLOSING),
-    ("BSD-3-Clause", BSD_OPENING + BSD_THIRD + BSD_CLOSING),
-)
+SHORT_TEXTS = {
+    "MIT": MIT,
+    "ISC": ISC,
+    "BSD-2-Clause": BSD_OPENING + BSD_CLOSING,
+    "BSD-3-Clause": BSD_OPENING + BSD_THIRD + BSD_CLOSING,
+}
+
+CREATIVE_COMMONS = (("Creative Commons Corporation (", "Creative Commons Attribution", "By exercising"),
+                    ("Creative Commons is not a party to its public",))
+GNU = ("Everyone is permitted", "Preamble"), ("END OF TERMS AND CONDITIONS", "How to Apply These Terms")
+
+#: Where copies of the longer texts also start, without a heading or preamble, and where they also end, without appendices.
+BOUNDS = {
+    "Apache-2.0": (("TERMS AND CONDITIONS FOR USE", "1. Definitions"), ("END OF TERMS AND CONDITIONS", "APPENDIX:")),
+    "MPL-2.0": (("1. Definitions",), ("Exhibit A - Source",)),
+    "GPL-2.0": GNU,
+    "GPL-3.0": GNU,
+    "LGPL-3.0": (("Everyone is permitted", "This version of"), ()),
+    "CC-BY-4.0": CREATIVE_COMMONS,
+    "CC-BY-SA-4.0": CREATIVE_COMMONS,
+    "CC0-1.0": (("CC0 1.0 Universal", "CREATIVE COMMONS CORPORATION", "Statement of Purpose"), ()),
+}
 
 #: What statements call each licence, by SPDX identifier.
 NAMES = {
@@ -79,8 +103,33 @@ OPENINGS = (
 )
 
 
+#: Wordings and marks that differ between the copies in use.
+WORDINGS = (
+    ("Copyright [yyyy]", "Copyright 2000"),  # an appendix that was filled in
+    ("licenses/why-not-lgpl", "philosophy/why-not-lgpl"), ("GNU Lesser General", "GNU Library General"),
+    ("THE AUTHOR", "THE COPYRIGHT HOLDER"),
+)
+POINTS = {"Apache-2.0": r"(?m)^ *\([a-d]\) ", "BSD-2-Clause": r"(?m)^\d\. ", "BSD-3-Clause": r"(?m)^\d\. "}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of every licence, with and without its heading, in all wordings."""
+    found = set()
+    for spdx, text in SHORT_TEXTS.items():
+        names = (*NAMES[spdx], spdx)
+        headings = ("", *names, *(f"The {name}" for name in names), *(f"{the}{NAMES[spdx][0]} ({spdx})" for the in ("", "The ")))
+        found |= {(spdx, f"{heading}\n\n{text}") for heading in headings}
+    for spdx, (starts, ends) in BOUNDS.items():
+        for file in FILES.glob(f"{spdx}[._]*"):
+            text = file.read_text(encoding="utf-8")
+            found |= {(spdx, text[start:end]) for start in (0, *map(text.index, starts)) for end in (len(text), *map(text.index, ends))}
+    for usual, other in WORDINGS:
+        found |= {(spdx, text.replace(usual, other)) for spdx, text in found}
+    return sorted(found | {(spdx, re.sub(POINTS[spdx], "", text)) for spdx, text in found if spdx in POINTS})
+
+
 def known_texts() -> list[tuple[str, str]]:
     """SPDX identifier and text of every known licence and statement."""
     statements = [(spdx, f"{opening} {name}") for spdx, names in NAMES.items() for name in (*names, spdx) for opening in OPENINGS]
     identifiers = [(spdx, f"SPDX-License-Identifier: {spdx}{more}") for spdx in NAMES for more in ("", "-only", "-or-later")]
-    return [*FULL_TEXTS, *statements, *identifiers]
+    return [*full_texts(), *statements, *identifiers]

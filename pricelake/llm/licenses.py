@@ -9,6 +9,7 @@ own; prose that only mentions a licence does not match.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,10 @@ from pricelake.llm.tables import read_table, stored
 EQUIVALENT = (
     ("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"),
     ("non-infringement", "noninfringement"), ("copyright owner", "copyright holder"), ("organisation", "organization"),
-    ("favour", "favor"), ("per cent", "percent"), ("&", " and "),
+    ("favour", "favor"), ("per cent", "percent"), ("&", " and "), ("https://", "http://"),
 )
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)\s|©).*$"
+#: Licences also have a point (c); it is no copyright line.
+COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)\s(?!\s*(?:you\s+must|under\s+patent)\s)|©).*$"
 
 
 def canonical(text: Column) -> Column:
@@ -32,10 +34,17 @@ def canonical(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
+def local_frame(spark: SparkSession, rows: list[tuple[str, str]], names: tuple[str, str]) -> DataFrame:
+    """Rows that are a part of the plan, so that no task handles them until they are joined."""
+    first, second = zip(*rows)
+    return spark.createDataFrame(pa.table([pa.array(first), pa.array(second)], names=list(names)))
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
-    """The digest and SPDX identifier of a few hundred known licences and statements."""
-    known = spark.createDataFrame(known_texts(), "license string, text string")
-    return known.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license").alias("license"))
+    """The digest and SPDX identifier of all known licences and statements."""
+    known = local_frame(spark, known_texts(), ("license", "text"))
+    found = known.select(F.sha2(canonical(F.col("text")), 256), "license").collect()
+    return local_frame(spark, sorted(dict(sorted(map(tuple, found), reverse=True)).items()), ("digest", "license"))
 
 
 def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
