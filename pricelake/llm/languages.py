@@ -1,16 +1,14 @@
 """Language identification by cross-parsing entropy.
 
 For each language, a suffix automaton holds every substring of some labelled
-text. A word is cut greedily into the longest phrases that the automaton
-knows; a language needs few phrases for words like its own. The language that
-needs the fewest phrases for a text, each word weighted by how often it
-occurs, wins.
+running text. A text is cut greedily into the longest phrases that the
+automaton knows, across the ends of words; a language needs few phrases for
+texts like its own. The language that needs the fewest wins.
 """
 
 from __future__ import annotations
 
 import functools
-from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +17,10 @@ from pricelake.llm.tables import read_table
 from pricelake.llm.texts import map_rows
 
 UNKNOWN = "und"
-#: Labelled documents of each language that are looked at, and code points of their words that its automaton holds.
+#: Labelled documents of each language that are looked at, and code points of them that its automaton holds.
 SAMPLE_DOCUMENTS = 60
 TRAINING_CHARS = 60_000
-#: Words whose phrases a worker remembers at once.
+#: Words whose letters a worker remembers at once.
 KNOWN_WORDS = 500_000
 
 
@@ -30,74 +28,72 @@ class SuffixAutomaton:
     """Recognizes every substring of a text; built in one pass over it."""
 
     def __init__(self, text: str):
-        self.next: list[dict[str, int]] = [{}]
+        following: list[dict] = [{}]
         link, length, last = [-1], [0], 0
         for c in text:
-            state, at = len(self.next), last
-            self.next.append({})
+            state, at = len(following), last
+            following.append({})
             link.append(0)
             length.append(length[last] + 1)
-            while at >= 0 and c not in self.next[at]:
-                self.next[at][c] = state
+            while at >= 0 and c not in following[at]:
+                following[at][c] = state
                 at = link[at]
             if at >= 0:
-                to = self.next[at][c]
+                to = following[at][c]
                 if length[to] == length[at] + 1:
                     link[state] = to
                 else:
-                    copy = len(self.next)
-                    self.next.append(dict(self.next[to]))
+                    copy = len(following)
+                    following.append(dict(following[to]))
                     link.append(link[to])
                     length.append(length[at] + 1)
-                    while at >= 0 and self.next[at].get(c) == to:
-                        self.next[at][c] = copy
+                    while at >= 0 and following[at].get(c) == to:
+                        following[at][c] = copy
                         at = link[at]
                     link[to] = link[state] = copy
             last = state
+        for state in following:  # states lead to each other directly, which is faster than by number
+            for c, to in state.items():
+                state[c] = following[to]
+        self.start = following[0]
 
     def phrases(self, text: str) -> int:
         """Into how many longest matches the text falls; an unknown character is a phrase of its own."""
-        count, state, following = 0, 0, self.next
+        count, start = 0, self.start
+        state = start
         for c in text:
-            to = following[state].get(c)
+            to = state.get(c)
             if to is None:
                 count += 1
-                to = following[0].get(c, 0)
-                count += not to and state != 0
+                to = start.get(c, start)
+                count += to is start and state is not start
             state = to
-        return count + (state != 0)
+        return count + (state is not start)
 
 
+@functools.lru_cache(maxsize=KNOWN_WORDS)
 def letters(word: str) -> str:
     return "".join(filter(str.isalpha, word))
 
 
+def running(text: str) -> str:
+    """The words of a text in lower case, without what is no letter."""
+    return " ".join(filter(None, map(letters, text.lower().split())))
+
+
 class LanguageModel:
-    """The automata of all languages, and the phrases of words seen before."""
+    """The automata of all languages."""
 
     def __init__(self, texts: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in texts]
         self.automata = [SuffixAutomaton(text) for _, text in texts]
-        self.known: dict[str, tuple[int, ...] | None] = {}
-
-    def phrases(self, word: str) -> tuple[int, ...] | None:
-        """The phrases that each language needs for a word, with its ends; None for a word without letters."""
-        if word not in self.known:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            plain = letters(word)
-            self.known[word] = tuple(a.phrases(f" {plain} ") for a in self.automata) if plain else None
-        return self.known[word]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and by what share the second needs more phrases; ties go to the first by name."""
-        totals, found = [0] * len(self.languages), False
-        for word, times in Counter((text or "").lower().split()).items():
-            if needed := self.phrases(word):
-                found = True
-                totals = [total + times * n for total, n in zip(totals, needed)]
-        if not found or not totals:
+        words = running(text or "")
+        if not words or not self.automata:
             return UNKNOWN, 0.0
+        totals = [automaton.phrases(f" {words} ") for automaton in self.automata]
         best = min(range(len(totals)), key=lambda k: (totals[k], self.languages[k]))
         second = min((t for k, t in enumerate(totals) if k != best), default=None)
         return self.languages[best], 1.0 if second is None else 1 - totals[best] / second
@@ -110,19 +106,25 @@ def language_model(texts: tuple[tuple[str, str], ...]) -> LanguageModel:
 
 def training_texts(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
                    chars: int = TRAINING_CHARS) -> tuple[tuple[str, str], ...]:
-    """The most frequent words of each language, each once, up to ``chars`` code points.
+    """Running text of each language, up to ``chars`` code points.
 
-    They come from the whole texts of at most ``documents`` rows (doc_id,
-    text, lang) of a language, chosen by the hash of their id.
+    It comes in even parts from at most ``documents`` rows (doc_id, text, lang)
+    of a language, chosen by the hash of their id; what short ones leave goes to
+    the longer ones.
     """
     known = labelled.where("lang is not null and text is not null")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.select("lang", "doc_id").withColumn("turn", turn).where(F.col("turn") <= documents)
-    counts: dict[str, Counter] = {}
+    found: dict[str, list[str]] = {}
     for row in known.join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"]).select("lang", "text").collect():
-        counts.setdefault(row["lang"], Counter()).update(letters(word) for word in row["text"].lower().split())
-    return tuple((language, f" {' '.join(w for w, _ in sorted(found.items(), key=lambda x: (-x[1], x[0])) if w)} "[:chars])
-                 for language, found in sorted(counts.items()))
+        found.setdefault(row["lang"], []).append(f" {running(row['text'])} ")
+    samples = []
+    for language, texts in sorted(found.items()):
+        sample = ""
+        for k, text in enumerate(sorted(texts, key=lambda text: (len(text), text))):
+            sample += text[:(chars - len(sample)) // (len(texts) - k)]
+        samples.append((language, sample))
+    return tuple(samples)
 
 
 def identify_languages(documents: DataFrame, texts: tuple[tuple[str, str], ...]) -> DataFrame:

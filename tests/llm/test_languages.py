@@ -33,3 +33,10 @@ def test_odd_texts(spark):
     got = {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(docs, texts).collect()}
     assert got == {1: "en", 2: "fr", 3: "und", 4: "und"}
     assert {r["lang_pred"] for r in languages.identify_languages(docs, ()).collect()} == {"und"}
+
+
+def test_phrases_cross_words(spark):
+    # Two made-up languages with the same words in another order.
+    docs = spark.createDataFrame([(1, "one two three four", "a"), (2, "four three two one", "b")], "doc_id long, text string, lang string")
+    model = languages.LanguageModel(languages.training_texts(docs))
+    assert [model.predict(text)[0] for text in ("two three four", "three two one")] == ["a", "b"]
