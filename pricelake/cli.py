@@ -1,9 +1,12 @@
 """Command line: run a job over a folder of source tables.
 
-    python -m pricelake.cli <job> <tables_dir> [--out PATH] [--show N] [--run-id ID]
+    python -m pricelake.cli <job> <folder> [--lake PATH] [--out PATH] [--show N] [--run-id ID]
+    python -m pricelake.cli follow_drop_folder <folder> --lake PATH [--interval "30 seconds"] [--max-bytes N]
 
-Jobs that need a lake location use ``pricelake.lake.root`` or the shared
-``spark.checkpoint.dir`` of the session.  Any failure exits non-zero.
+Jobs that need a lake location use ``--lake``, ``pricelake.lake.root`` or the
+shared ``spark.checkpoint.dir`` of the session.  A following job runs until it
+is stopped, and a later one goes on in the same lake.  Any failure exits
+non-zero.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import comments, landing, layers, reports, requests, streams, training
+from .session import LAKE_ROOT_KEY, build_session
+from .sources.folders import MAX_BYTES
 
 #: Jobs over a folder of Parquet source tables, by name.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -89,8 +94,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "fetch_objects": landing.fetch_objects,
     "sample_images": landing.sample_images,
     "land_drop_folder": landing.land_drop_folder,
+    "failed_landings": landing.failed_landings,
 }
 
+#: Jobs over a real folder of files.
+FOLDER_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "landed_drop_folder": landing.landed_drop_folder,
+}
+FOLLOW = "follow_drop_folder"
+
 #: Jobs over raw CSV exports (``<raw_dir>/<table>.csv``).
 RAW_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "refresh_layers": layers.refresh_layers,
@@ -102,19 +114,26 @@ RAW_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="pricelake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted({**JOBS, **RAW_JOBS}))
-    parser.add_argument("tables_dir")
+    parser.add_argument("job", choices=sorted([*JOBS, *RAW_JOBS, *FOLDER_JOBS, FOLLOW]))
+    parser.add_argument("folder", help="source tables, raw exports or the drop folder")
+    parser.add_argument("--lake", help="where layers, models and landed files are kept")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--run-id", help="score with this saved model instead of the newest")
+    parser.add_argument("--interval", default="30 seconds", help="how often to look at a followed folder")
+    parser.add_argument("--max-bytes", type=int, default=MAX_BYTES, help="the longest file that a followed folder lands")
     args = parser.parse_args(argv)
-    from .session import build_session
-    spark = build_session()
-    job = JOBS.get(args.job) or RAW_JOBS[args.job]
+    spark = build_session(conf={LAKE_ROOT_KEY: args.lake} if args.lake else None)
+    if args.job == FOLLOW:
+        if not spark.conf.get(LAKE_ROOT_KEY, None):
+            parser.error(f"{FOLLOW} needs --lake, so that a later run can go on")
+        landing.follow_drop_folder(spark, args.folder, interval=args.interval, max_bytes=args.max_bytes).awaitTermination()
+        return 0
+    job = (JOBS | RAW_JOBS | FOLDER_JOBS)[args.job]
     chosen = {} if args.run_id is None else {"run_id": args.run_id}
     if chosen and "run_id" not in inspect.signature(job).parameters:
         parser.error(f"{args.job} uses no saved model")
-    result = job(spark, args.tables_dir, **chosen)
+    result = job(spark, args.folder, **chosen)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
