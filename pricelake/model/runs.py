@@ -26,10 +26,18 @@ RUN_SCHEMA = StructType([
 #: Column of the stored runs table that orders the runs; not part of a run's record.
 SAVED_AT = "saved_at"
 
-# Saved models never change, so a loaded model is reused for the rest of the application.
+# Saved models never change, so the last ones saved or loaded are reused by the application.
+KEPT_MODELS = 4
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
+def _keep(key: tuple[str, str], model: PipelineModel) -> PipelineModel:
+    _LOADED[key] = model
+    while len(_LOADED) > KEPT_MODELS:
+        del _LOADED[next(iter(_LOADED))]
+    return model
+
+
 class UnknownRun(LookupError):
     """Raised when no saved model has the requested run id."""
 
@@ -87,8 +95,7 @@ def load_run(spark: SparkSession, runs_root: str, run_id: str) -> PipelineModel:
     known = read_runs(spark, runs_root).filter(F.col("run_id") == run_id).limit(1).count()
     if not run_id or not known:
         raise UnknownRun(f"no saved run {run_id!r}")
-    _LOADED[cache_key] = PipelineModel.load(path)
-    return _LOADED[cache_key]
+    return _keep(cache_key, PipelineModel.load(path))
 
 
 def input_example(spark: SparkSession, runs_root: str, run_id: str) -> DataFrame:

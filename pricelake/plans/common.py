@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from ..operators.silver import gold_features, silver_rows
 from ..session import source_lake
-from ..sources.parquet import read_if_present
-from ..sources.sinks import write_table
 from ..sources.tables import read_table
+from ..sources.versions import current_table, find_table, replace_table
 
 SILVER_TABLE = "silver/order_lines_reviewed"
 GOLD_TABLE = "gold/price_features"
@@ -34,7 +33,7 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_features(silver(spark, tables_dir))
 
 
-def _source_version(spark: SparkSession, tables_dir: str) -> str | None:
+def source_version(spark: SparkSession, tables_dir: str) -> str | None:
     """Digest of the names, sizes and times of the source tables' files; None if they are not Parquet tables."""
     paths = [f"{tables_dir}/{name}.parquet" for name in SOURCES]
     try:
@@ -48,7 +47,7 @@ def _source_version(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def gold(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """The gold table of the source folder's lake.
+    """The gold table of the source folder's lake, the same that `build_gold` writes.
 
     The training and analysis jobs read gold from storage instead of
     re-running the joins each time.  It is built once for each version of
@@ -56,12 +55,8 @@ def gold(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataF
     one.  A folder of CSV exports has the gold table that refreshing its
     layers wrote.
     """
-    root, version = source_lake(spark, tables_dir, lake), _source_version(spark, tables_dir)
+    path, version = f"{source_lake(spark, tables_dir, lake)}/{GOLD_TABLE}", source_version(spark, tables_dir)
     if version is None:
-        return spark.read.parquet(f"{root}/{GOLD_TABLE}")
-    path = f"{root}/{GOLD_TABLE}_by_source/{version}"
-    found = read_if_present(spark, path)
-    if found is None:
-        write_table(gold_rows(spark, tables_dir), path)
-        found = spark.read.parquet(path)
-    return found
+        return current_table(spark, path)
+    found = find_table(spark, path, version)
+    return replace_table(spark, gold_rows(spark, tables_dir), path, version) if found is None else found

@@ -1,8 +1,9 @@
 """Refining jobs: raw CSV exports to bronze, silver and gold tables.
 
 Layout under a lake root: ``bronze/<table>``, ``silver/order_lines_reviewed``
-and ``gold/price_features``.  Every write replaces the previous table, and
-each layer is built from the one written before it.
+and ``gold/price_features``.  Every write replaces the previous table once it
+is complete (see `pricelake.sources.versions`), and each layer is built from
+the one written before it.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from ..operators.silver import gold_features, silver_rows
 from ..schemas import MULTILINE_TABLES, SOURCE_SCHEMAS
 from ..session import source_lake
 from ..sources.csv import header_names, scan_csv
-from ..sources.sinks import write_and_read
-from .common import GOLD_TABLE, SILVER_TABLE, silver, tables
+from ..sources.versions import replace_table
+from .common import GOLD_TABLE, SILVER_TABLE, silver, source_version, tables
 
 log = logging.getLogger(__name__)
 
@@ -57,14 +58,15 @@ def item_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_silver(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Write the silver table from the source tables and return it as written."""
     root = source_lake(spark, tables_dir, lake)
-    return write_and_read(spark, silver(spark, tables_dir), f"{root}/{SILVER_TABLE}")
+    return replace_table(spark, silver(spark, tables_dir), f"{root}/{SILVER_TABLE}")
 
 
 def build_gold(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Write silver, then the gold table projected from it; return gold as written."""
     root = source_lake(spark, tables_dir, lake)
+    version = source_version(spark, tables_dir)
     written_silver = build_silver(spark, tables_dir, root)
-    return write_and_read(spark, gold_features(written_silver), f"{root}/{GOLD_TABLE}")
+    return replace_table(spark, gold_features(written_silver), f"{root}/{GOLD_TABLE}", version)
 
 
 def raw_path(raw_dir: str, name: str) -> str:
@@ -99,7 +101,7 @@ def scan_csv_sources(spark: SparkSession, raw_dir: str,
 
 def write_bronze(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Copy each raw table unchanged into ``bronze/<name>``, replacing the old copy."""
-    return {name: write_and_read(spark, df, f"{root}/bronze/{name}") for name, df in frames.items()}
+    return {name: replace_table(spark, df, f"{root}/bronze/{name}") for name, df in frames.items()}
 
 
 def refresh_bronze(spark: SparkSession, raw_dir: str, lake: str | None = None) -> DataFrame:
@@ -123,6 +125,6 @@ def refresh_layers(spark: SparkSession, raw_dir: str, lake: str | None = None) -
     log.info("bronze written under %s", root)
     rows = silver_rows(bronze["order_headers"], bronze["order_lines"], bronze["product_catalog"],
                        bronze["order_reviews"])
-    written_silver = write_and_read(spark, rows, f"{root}/{SILVER_TABLE}")
-    return write_and_read(spark, gold_features(written_silver), f"{root}/{GOLD_TABLE}")
+    written_silver = replace_table(spark, rows, f"{root}/{SILVER_TABLE}")
+    return replace_table(spark, gold_features(written_silver), f"{root}/{GOLD_TABLE}")
 

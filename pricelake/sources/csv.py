@@ -8,7 +8,7 @@ two stay distinct.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 BYTE_ORDER_MARK = "﻿"
 # Unquoted empty fields read as null; the marker never occurs in the data.
@@ -21,7 +21,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 
     With a schema the columns are matched by name and typed as declared: a
     header with other names is an error, and so is a value that does not fit
-    its type.  Without one, types are inferred.  ``multiline`` reads
+    its type, or a part whose header differs from the first one's.  Without one, types are inferred.  ``multiline`` reads
     quoted line breaks as part of the field, which makes each file a single
     split, so only tables with free text should use it.
     """
@@ -29,11 +29,13 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
               .option("nullValue", _NULL_MARKER).option("multiLine", multiline)
               .option("encoding", "UTF-8"))
     if schema is not None:
-        names = header_names(spark, path)
+        stored = spark.read.option("header", True).csv(path)
+        names = strip_bom_from_names(stored).columns
         if sorted(names) != sorted(schema.names):
             raise ValueError(f"{path} has the columns {names}, not {schema.names}")
-        in_file_order = StructType([schema[name] for name in names])
-        df = reader.schema(in_file_order).option("mode", "FAILFAST").option("enforceSchema", True).csv(path).select(*schema.names)
+        in_file_order = StructType([StructField(own, schema[name].dataType) for own, name in zip(stored.columns, names)])
+        df = reader.schema(in_file_order).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
+        return strip_bom_from_names(df).select(*schema.names)
     else:
         df = reader.option("inferSchema", True).csv(path)
     return strip_bom_from_names(df)

@@ -1,8 +1,8 @@
-"""Layer sinks: full-refresh Parquet tables."""
+"""Exports as plain Parquet tables; the layers are kept by `pricelake.sources.versions`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -13,9 +13,3 @@ def write_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").parquet(path)
-
-
-def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a table and return it read back, cutting the lineage behind it."""
-    write_table(df, path)
-    return spark.read.parquet(path)
