@@ -9,12 +9,15 @@ texts like its own. The language that needs the fewest wins.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.tables import read_table
-from pricelake.llm.texts import map_rows
+from pricelake.llm.texts import send_package
 
 UNKNOWN = "und"
 #: Labelled documents of each language that are looked at, and code points of them that its automaton holds.
@@ -22,53 +25,94 @@ SAMPLE_DOCUMENTS = 60
 TRAINING_CHARS = 60_000
 #: Words whose letters a worker remembers at once.
 KNOWN_WORDS = 500_000
+#: Texts that are parsed side by side; the last ones, when so few are left, follow one by one.
+BATCH_TEXTS, FEW_TEXTS = 2_048, 40
+
+
+def suffix_automaton(text: str) -> list[dict[str, int]]:
+    """The automaton of every substring of a text: where each character leads from each state; 0 is the start."""
+    following: list[dict[str, int]] = [{}]
+    link, length, last = [-1], [0], 0
+    for c in text:
+        state, at = len(following), last
+        following.append({})
+        link.append(0)
+        length.append(length[last] + 1)
+        while at >= 0 and c not in following[at]:
+            following[at][c] = state
+            at = link[at]
+        if at >= 0:
+            to = following[at][c]
+            if length[to] == length[at] + 1:
+                link[state] = to
+            else:
+                copy = len(following)
+                following.append(dict(following[to]))
+                link.append(link[to])
+                length.append(length[at] + 1)
+                while at >= 0 and following[at].get(c) == to:
+                    following[at][c] = copy
+                    at = link[at]
+                link[to] = link[state] = copy
+        last = state
+    return following
+
+
+class PhraseCounter:
+    """Cuts texts into the longest phrases that each of some automata knows, all texts and automata at once.
+
+    One table has a row for each state of each automaton and a column for
+    each character, the first for all unknown ones. An entry is four times
+    the next row, plus the phrases that end on the way there.
+    """
 
-
-class SuffixAutomaton:
-    """Recognizes every substring of a text; built in one pass over it."""
-
-    def __init__(self, text: str):
-        following: list[dict] = [{}]
-        link, length, last = [-1], [0], 0
-        for c in text:
-            state, at = len(following), last
-            following.append({})
-            link.append(0)
-            length.append(length[last] + 1)
-            while at >= 0 and c not in following[at]:
-                following[at][c] = state
-                at = link[at]
-            if at >= 0:
-                to = following[at][c]
-                if length[to] == length[at] + 1:
-                    link[state] = to
-                else:
-                    copy = len(following)
-                    following.append(dict(following[to]))
-                    link.append(link[to])
-                    length.append(length[at] + 1)
-                    while at >= 0 and following[at].get(c) == to:
-                        following[at][c] = copy
-                        at = link[at]
-                    link[to] = link[state] = copy
-            last = state
-        for state in following:  # states lead to each other directly, which is faster than by number
-            for c, to in state.items():
-                state[c] = following[to]
-        self.start = following[0]
-
-    def phrases(self, text: str) -> int:
-        """Into how many longest matches the text falls; an unknown character is a phrase of its own."""
-        count, start = 0, self.start
-        state = start
-        for c in text:
-            to = state.get(c)
-            if to is None:
-                count += 1
-                to = start.get(c, start)
-                count += to is start and state is not start
-            state = to
-        return count + (state is not start)
+    def __init__(self, texts: list[str]):
+        alphabet = sorted(set().union(*texts))
+        self.column = np.zeros(0x110000, np.uint16)
+        self.column[[ord(c) for c in alphabet]] = np.arange(1, len(alphabet) + 1)
+        automata = [suffix_automaton(text) for text in texts]
+        self.starts = np.cumsum([0, *map(len, automata)], dtype=np.int32)[:-1]
+        number = {c: k for k, c in enumerate(alphabet, 1)}
+        self.table = np.empty((sum(map(len, automata)), len(alphabet) + 1), np.int32)
+        for start, following in zip(self.starts.tolist(), automata):
+            # A character that continues no phrase ends one and begins the next; an unknown one is a phrase itself.
+            begins = np.full(len(alphabet) + 1, 4 * start + 1, np.int32)
+            begins[[number[c] for c in following[0]]] = [4 * (start + to) for to in following[0].values()]
+            self.table[start] = begins
+            self.table[start + 1:start + len(following)] = begins + 1
+            for state, steps in enumerate(following[1:], start + 1):
+                self.table[state, [number[c] for c in steps]] = [4 * (start + to) for to in steps.values()]
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of phrases of each text (row) by each automaton (column)."""
+        order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
+        sizes = np.array([len(texts[k]) for k in order], np.int64)
+        codes = self.column[np.frombuffer("".join(texts[k] for k in order).encode("utf-32-le"), np.uint32)]
+        at = np.cumsum(sizes) - sizes
+        state = np.tile(self.starts, (len(texts), 1))
+        phrases = np.zeros(state.shape, np.int64)
+        flat, width, step = self.table.ravel(), self.table.shape[1], 0
+        for active in np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), "left").tolist():
+            if active < FEW_TEXTS:
+                break
+            found = flat[state[:active] * np.int64(width) + codes[at[:active] + step][:, None]]
+            state[:active] = found >> 2
+            phrases[:active] += found & 3
+            step += 1
+        entries = memoryview(flat)
+        for k in range(np.searchsorted(-sizes, -step, "left")):  # the rest of the longest texts, one by one
+            rest = codes[at[k] + step:at[k] + sizes[k]].tolist()
+            for language, row in enumerate(state[k].tolist()):
+                total = 0
+                for code in rest:
+                    found = entries[row * width + code]
+                    row = found >> 2
+                    total += found & 3
+                state[k, language] = row
+                phrases[k, language] += total
+        counted = np.empty_like(phrases)
+        counted[order] = phrases + (state != self.starts)
+        return counted
 
 
 @functools.lru_cache(maxsize=KNOWN_WORDS)
@@ -86,17 +130,18 @@ class LanguageModel:
 
     def __init__(self, texts: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in texts]
-        self.automata = [SuffixAutomaton(text) for _, text in texts]
+        self.counter = PhraseCounter([text for _, text in texts])
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language, and by what share the second needs more phrases; ties go to the first by name."""
-        words = running(text or "")
-        if not words or not self.automata:
-            return UNKNOWN, 0.0
-        totals = [automaton.phrases(f" {words} ") for automaton in self.automata]
-        best = min(range(len(totals)), key=lambda k: (totals[k], self.languages[k]))
-        second = min((t for k, t in enumerate(totals) if k != best), default=None)
-        return self.languages[best], 1.0 if second is None else 1 - totals[best] / second
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Each text's language, and by what share the second needs more phrases; ties go to the first by name."""
+        words = [running(text or "") for text in texts]
+        if not self.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
+        found = []
+        for own, totals in zip(words, self.counter.count([f" {own} " if own else "" for own in words]).tolist()):
+            least, *others = sorted(zip(totals, self.languages))
+            found.append((least[1], 1 - least[0] / others[0][0] if others else 1.0) if own else (UNKNOWN, 0.0))
+        return found
 
 
 @functools.lru_cache(maxsize=1)
@@ -135,10 +180,16 @@ def identify_languages(documents: DataFrame, texts: tuple[tuple[str, str], ...])
     """
     shared = documents.sparkSession.sparkContext.broadcast(texts)
 
-    def row(doc_id: int, text: bytes | None):
-        yield doc_id, *language_model(shared.value).predict(text and text.decode())
+    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                languages, scores = zip(*language_model(shared.value).predict(part["text"].to_pylist()))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(languages), pa.array(scores, pa.float64())],
+                                                 ["doc_id", "lang_pred", "score"])
 
-    return map_rows(documents.select("doc_id", "text"), row, "doc_id long, lang_pred string, score double")
+    send_package(documents.sparkSession)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(identified, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
