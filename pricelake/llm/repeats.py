@@ -169,23 +169,26 @@ def _windows(suspects: DataFrame) -> DataFrame:
     return suspects.select("doc_id", "text", "places").mapInArrow(found, "name long, doc_id long, at int")
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """The rows that can be compared. All steps read them through this one frame, so that Spark shuffles texts once."""
+    return documents.where("doc_id is not null").select("doc_id", "text")
+
+
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """For each document with any, the starts of its 13-word windows that also start in one with a smaller id.
 
     Rows with a null id take no part; rows that share an id have to be equal.
     """
-    known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    suspects = stored(shared_places(landmarks(known), with_first=True))
-    return stored(shared_places(_windows(known.join(suspects, "doc_id")), with_first=False))
+    suspects = stored(shared_places(landmarks(_texts(documents)), with_first=True))
+    return shared_places(_windows(_texts(documents).join(suspects, "doc_id")), with_first=False)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text, the words outside repeated windows joined by spaces.
 
-    The document with the smallest id keeps a passage. A null text has no words.
+    The document with the smallest id keeps a passage. A null text has no
+    words; a row with a null id keeps all of its own.
     """
-    repeats = repeated_windows(documents)
-
     def row(doc_id: int, text: bytes | None, places: list[int] | None):
         words = (text or b"").split()
         kept, at = [], 0
@@ -195,7 +198,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         kept += words[at:]
         yield doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()
 
-    return map_rows(documents.select("doc_id", "text").join(repeats, "doc_id", "left").select("doc_id", "text", "places"),
+    compared = _texts(documents).join(repeated_windows(documents), "doc_id", "left")
+    others = documents.where("doc_id is null").select("doc_id", "text")
+    return map_rows(compared.unionByName(others, allowMissingColumns=True).select("doc_id", "text", "places"),
                     row, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

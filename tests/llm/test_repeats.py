@@ -50,3 +50,19 @@ def test_a_passage_of_very_many_documents_meets_as_few(spark):
     assert repeats.landmarks(rows).groupBy("name").count().agg({"count": "max"}).first()[0] <= 10
     got = repeats.remove_repeats(rows)
     assert got.where("n_removed = 13 and kept_text = string(doc_id)").count() == 2999
+
+
+def test_texts_are_shuffled_once(spark):
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in settings}
+    long = " ".join(f"w{k}" for k in range(20))
+    try:
+        for name in settings:
+            spark.conf.set(name, "-1")
+        got = repeats.remove_repeats(spark.createDataFrame([(k, f"{k} {long}") for k in range(50)], "doc_id long, text string"))
+        got.collect()
+        plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert any("ReusedExchange" in line and "text" in line for line in plan.split("\n"))
