@@ -1,9 +1,10 @@
 """Which tokens of two tokenizers stand for the same text, and how often.
 
-A text is encoded by both tokenizers. Places where a token of each ends and
-the next of each starts with a space are anchors; they split the text into
-short windows. A window's tokens are aligned byte by byte once: its ids are
-the key under which a worker remembers the outcome.
+A text is encoded by both tokenizers, whose tokens a worker remembers by word.
+Places where a token of each ends and the next of each starts with a space are
+anchors; they split the text into short windows. A window's tokens are aligned
+byte by byte once: its ids are the key under which a worker remembers the
+outcome.
 
 Bytes between two places where tokens of both end form a group. Tokens that
 share a group are linked. The links of all documents are counted in Spark.
@@ -39,6 +40,8 @@ BATCH_TEXTS, BATCH_CHARS = 512, 2_000_000
 KNOWN_BYTES = 150_000_000
 #: Added to ids of the second tokenizer in a window.
 FROM_B = 1 << 31
+#: Stands for the window of a word that the second tokenizer changes.
+CHANGED = -1
 #: Id pairs whose counts are sent to all tasks, at most.
 SENT_PAIRS = 1_000_000
 
@@ -80,48 +83,76 @@ class PieceTokenizer:
         self.tokens = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(k) else name.replace("▁", " ").encode()
                        for k, name in enumerate(names)]
 
-    def encode(self, text: str) -> list[int]:
-        return self.pieces.encode(text, num_threads=1)
+
+def anchored_words(text: str) -> list[str]:
+    """Cut a text, with a space in front, before spaces where both tokenizers start a token; the words lack that space.
+
+    They do so at a space after any character that is no white space, and at
+    a single space after other white space. Their tokens of the whole text are
+    those of its words in a row.
+    """
+    parts = text.split(" ")
+    if "" not in parts:
+        return parts
+    words: list[str] = []
+    spaces = ""
+    for part in [*parts, None]:
+        if part == "":
+            spaces += " "
+            continue
+        word = spaces[:-1] if part is None else spaces + part
+        if spaces and words and (not word or words[-1][-1:].isspace()):
+            words[-1] += f" {word}"
+        elif spaces or part is not None:
+            words.append(word)
+        spaces = ""
+    return words
 
 
 class Aligner:
-    """Aligns texts in batches and remembers windows."""
+    """Aligns texts in batches and remembers words and windows."""
 
     def __init__(self, folder: str):
         self.a, self.b = ByteTokenizer(folder), PieceTokenizer(folder)
-        self.size_a, self.size_b = (np.array([len(t) for t in x.tokens], np.int64) for x in (self.a, self.b))
-        self.sizes = self.size_a.tolist(), self.size_b.tolist()
-        self.spaced_a, self.spaced_b = (np.array([t[:1] == b" " for t in x.tokens]) for x in (self.a, self.b))
+        self.sizes = [list(map(len, x.tokens)) for x in (self.a, self.b)]
         self.forget()
 
     def forget(self) -> None:
+        self.words: dict[str, int] = {}  # the window of each word, or CHANGED
         self.known: dict[bytes, int] = {}
         self.known_bytes = 0
         self.texts: list[bytes] = []
-        self.counts, self.pairs, self.times = array("q"), array("q"), array("q")  # counts: groups, links, different links
-
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """The ids of a text by both; none where either does not stand for exactly its bytes."""
-        if not text:
-            return [], []
-        whole, a, b = f" {text}".encode(), self.a.encode(f" {text}"), self.b.encode(text)
-        same = all(b"".join(map(x.tokens.__getitem__, ids)) == whole for x, ids in ((self.a, a), (self.b, b)))
-        return (a, b) if same else ([], [])
-
-    def learn(self, window: bytes) -> None:
-        """Align a window: ids of A, then those of B with the highest bit set."""
-        ids = memoryview(window).cast("I").tolist()
-        middle = next(k for k, i in enumerate(ids) if i >= FROM_B)
-        a, b, size_a, size_b = ids[:middle], [i - FROM_B for i in ids[middle:]], self.sizes[0], self.sizes[1]
-        text, links, different, at_a, at_b = [], 0, len(self.pairs), 0, 0
-        while at_a < len(a):
+        # Of each window: tokens of A and B, groups, links, different links. Then all windows' links in a row.
+        self.counts, self.pairs, self.times = array("q"), array("q"), array("q")
+
+    def encode(self, words: list[str]) -> None:
+        """Find the windows of new words, each with a space in front."""
+        for word, b in zip(words, self.b.pieces.encode(words, num_threads=1)):
+            whole = f" {word}"
+            self.known_bytes += len(word)
+            if b"".join(map(self.b.tokens.__getitem__, b)) != whole.encode():
+                self.words[word] = CHANGED
+                continue
+            a = self.a.encode(whole)
+            if self.a.tokens[a[0]][:1] != b" " or self.b.tokens[b[0]][:1] != b" ":
+                raise ValueError(f"no token starts with the space before {word!r}")
+            window = array("I", a + [FROM_B + i for i in b]).tobytes()
+            if window not in self.known:
+                self.learn(window, a, b)
+            self.words[word] = self.known[window]
+
+    def learn(self, window: bytes, a: list[int], b: list[int]) -> None:
+        """Align a window of A's and B's ids."""
+        (size_a, size_b), pairs, times = self.sizes, self.pairs, self.times
+        text, links, different, at_a, at_b, end, ids_b = [], 0, len(pairs), 0, 0, len(a), len(size_b)
+        while at_a < end:
             x, y = a[at_a], b[at_b]
             at_a, at_b, ahead = at_a + 1, at_b + 1, size_a[x] - size_b[y]
             if not ahead:
                 text.append(f"{x}|{y}")
                 links += 1
-                self.pairs.append(x * len(size_b) + y)
-                self.times.append(1)
+                pairs.append(x * ids_b + y)
+                times.append(1)
                 continue
             of_a, of_b = [x], [y]
             while ahead:  # bytes by which A's tokens reach further than B's
@@ -138,11 +169,11 @@ class Aligner:
             counted = Counter(of_b) if len(of_b) > 1 else {of_b[0]: 1}
             for x, n in (Counter(of_a) if len(of_a) > 1 else {of_a[0]: 1}).items():
                 for y, m in counted.items():
-                    self.pairs.append(x * len(size_b) + y)
-                    self.times.append(n * m)
+                    pairs.append(x * ids_b + y)
+                    times.append(n * m)
         self.texts.append(";".join(text).encode())
-        self.counts.extend((len(text), links, len(self.pairs) - different))
-        self.known_bytes += len(window) + len(self.texts[-1]) + 16 * (len(self.pairs) - different) + 300
+        self.counts.extend((len(a), len(b), len(text), links, len(pairs) - different))
+        self.known_bytes += len(window) + len(self.texts[-1]) + 16 * (len(pairs) - different) + 400
         self.known[window] = len(self.known)
 
     def align(self, texts: list[str | None]) -> list[np.ndarray | list]:
@@ -150,38 +181,25 @@ class Aligner:
         links as offsets, pairs and how often each occurs."""
         if self.known_bytes > KNOWN_BYTES:
             self.forget()
-        encoded = [self.tokens(text) for text in texts]
-        n_a, n_b = (np.array([len(ids[k]) for ids in encoded], np.int64) for k in (0, 1))
-        a, b = (np.fromiter(chain.from_iterable(ids[k] for ids in encoded), np.uint32, n.sum()) for k, n in ((0, n_a), (1, n_b)))
-        start_a, start_b = (np.cumsum(size[ids]) - size[ids] for size, ids in ((self.size_a, a), (self.size_b, b)))
-        anchors = np.intersect1d(start_a[self.spaced_a[a]], start_b[self.spaced_b[b]], assume_unique=True)
-        from_a, from_b = np.searchsorted(start_a, anchors), np.searchsorted(start_b, anchors)
-        edges = np.append(from_a + from_b, len(a) + len(b))
-
-        # The ids of each window in a row: those of A, then those of B.
-        ids = np.empty(len(a) + len(b), np.uint32)
-        ids[np.arange(len(a)) + np.repeat(from_b, np.diff(np.append(from_a, len(a))))] = a
-        ids[np.arange(len(b)) + np.repeat(np.append(from_a, len(a))[1:], np.diff(np.append(from_b, len(b))))] = b | FROM_B
-        data, at = ids.tobytes(), (4 * edges).tolist()
-        keys = [data[start:end] for start, end in zip(at, at[1:])]
-        for key in set(keys).difference(self.known):
-            self.learn(key)
-        windows = list(map(self.known.__getitem__, keys))
-
-        # Windows belong to the text in which they start; every text with tokens starts with an anchor.
-        first = np.append(np.searchsorted(from_a, np.cumsum(n_a) - n_a), len(anchors))
-        bounds = first.tolist()
-        digests = [hashlib.sha256(b";".join(map(self.texts.__getitem__, windows[start:end]))).hexdigest() if end > start else ""
-                   for start, end in zip(bounds, bounds[1:])]
-        counts = np.frombuffer(self.counts, np.int64).reshape(-1, 3)
-        mine = counts[windows]
-        groups, links = (np.diff(np.append(0, np.cumsum(mine[:, k]))[first]) for k in (0, 1))
-
-        # All links, those of a window in a row, then summed by text and pair.
-        ends, sizes = np.cumsum(counts[:, 2]), mine[:, 2]
-        place = np.arange(sizes.sum()) + np.repeat((ends - counts[:, 2])[windows] - (np.cumsum(sizes) - sizes), sizes)
-        text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(first)), sizes)
-        pairs, times = np.frombuffer(self.pairs, np.int64)[place], np.frombuffer(self.times, np.int64)[place]
+        words = [anchored_words(text) if text else [] for text in texts]
+        self.encode(list(set().union(*words).difference(self.words)))
+        found = [list(map(self.words.__getitem__, own)) for own in words]
+        found = [[] if CHANGED in own else own for own in found]
+        digests = [hashlib.sha256(b";".join(map(self.texts.__getitem__, own))).hexdigest() if own else "" for own in found]
+
+        sizes = np.array([len(own) for own in found], np.int64)
+        windows, text = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), np.repeat(np.arange(len(texts)), sizes)
+        counts = np.frombuffer(self.counts, np.int64).reshape(-1, 5)
+        edges = np.append(0, np.cumsum(sizes))
+        n_a, n_b, groups, links = (np.diff(np.append(0, np.cumsum(counts[windows, k]))[edges]) for k in range(4))
+
+        # Each text's windows once, with how often they occur; then their links, summed by text and pair.
+        once, repeated = np.unique(text * len(counts) + windows, return_counts=True)
+        text, windows = np.divmod(once, max(len(counts), 1))
+        ends, sizes = np.cumsum(counts[:, 4]), counts[windows, 4]
+        place = np.arange(sizes.sum()) + np.repeat((ends - counts[:, 4])[windows] - (np.cumsum(sizes) - sizes), sizes)
+        pairs, text = np.frombuffer(self.pairs, np.int64)[place], np.repeat(text, sizes)
+        times = np.frombuffer(self.times, np.int64)[place] * np.repeat(repeated, sizes)
         order = np.lexsort((pairs, text))
         pairs, text = pairs[order], text[order]
         new = np.flatnonzero(np.r_[True, (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])][:len(pairs)])
