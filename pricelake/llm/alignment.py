@@ -3,8 +3,7 @@
 A text is encoded by both tokenizers, whose tokens a worker remembers by word.
 Places where a token of each ends and the next of each starts with a space are
 anchors; they split the text into short windows. A window's tokens are aligned
-byte by byte once: its ids are the key under which a worker remembers the
-outcome.
+byte by byte once, and the worker remembers the outcome.
 
 Bytes between two places where tokens of both end form a group. Tokens that
 share a group are linked. The links of all documents are counted in Spark.
@@ -17,7 +16,6 @@ import functools
 import hashlib
 import os
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -38,8 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BATCH_TEXTS, BATCH_CHARS = 512, 2_000_000
 #: Bytes of windows that a worker remembers.
 KNOWN_BYTES = 150_000_000
-#: Added to ids of the second tokenizer in a window.
-FROM_B = 1 << 31
+#: Links of a group that are listed one by one, at most.
+FEW_LINKS = 64
 #: Stands for the window of a word that the second tokenizer changes.
 CHANGED = -1
 #: Id pairs whose counts are sent to all tasks, at most.
@@ -110,71 +108,71 @@ def anchored_words(text: str) -> list[str]:
 
 
 class Aligner:
-    """Aligns texts in batches and remembers words and windows."""
+    """Aligns texts in batches and remembers the windows of their words."""
 
     def __init__(self, folder: str):
         self.a, self.b = ByteTokenizer(folder), PieceTokenizer(folder)
-        self.sizes = [list(map(len, x.tokens)) for x in (self.a, self.b)]
+        self.size_a, self.size_b = (np.array([len(t) for t in x.tokens], np.int64) for x in (self.a, self.b))
+        # Each id as text, with what can follow it: another of its side, the other side, or the next group.
+        of = lambda size, end: [b"%d%s" % (i, end) for i in range(len(size))]
+        self.names = of(self.size_a, b",") + of(self.size_a, b"|") + of(self.size_b, b",") + of(self.size_b, b";")
         self.forget()
 
     def forget(self) -> None:
         self.words: dict[str, int] = {}  # the window of each word, or CHANGED
-        self.known: dict[bytes, int] = {}
         self.known_bytes = 0
         self.texts: list[bytes] = []
-        # Of each window: tokens of A and B, groups, links, different links. Then all windows' links in a row.
+        # Of each window: tokens of A and B, groups, links, entries in pairs. Then all windows' pairs in a row.
         self.counts, self.pairs, self.times = array("q"), array("q"), array("q")
 
     def encode(self, words: list[str]) -> None:
         """Find the windows of new words, each with a space in front."""
+        new, ids_a, ids_b = len(self.texts), [], []
         for word, b in zip(words, self.b.pieces.encode(words, num_threads=1)):
             whole = f" {word}"
-            self.known_bytes += len(word)
             if b"".join(map(self.b.tokens.__getitem__, b)) != whole.encode():
                 self.words[word] = CHANGED
                 continue
-            a = self.a.encode(whole)
-            if self.a.tokens[a[0]][:1] != b" " or self.b.tokens[b[0]][:1] != b" ":
-                raise ValueError(f"no token starts with the space before {word!r}")
-            window = array("I", a + [FROM_B + i for i in b]).tobytes()
-            if window not in self.known:
-                self.learn(window, a, b)
-            self.words[word] = self.known[window]
-
-    def learn(self, window: bytes, a: list[int], b: list[int]) -> None:
-        """Align a window of A's and B's ids."""
-        (size_a, size_b), pairs, times = self.sizes, self.pairs, self.times
-        text, links, different, at_a, at_b, end, ids_b = [], 0, len(pairs), 0, 0, len(a), len(size_b)
-        while at_a < end:
-            x, y = a[at_a], b[at_b]
-            at_a, at_b, ahead = at_a + 1, at_b + 1, size_a[x] - size_b[y]
-            if not ahead:
-                text.append(f"{x}|{y}")
-                links += 1
-                pairs.append(x * ids_b + y)
-                times.append(1)
-                continue
-            of_a, of_b = [x], [y]
-            while ahead:  # bytes by which A's tokens reach further than B's
-                if ahead > 0:
-                    of_b.append(b[at_b])
-                    ahead -= size_b[b[at_b]]
-                    at_b += 1
-                else:
-                    of_a.append(a[at_a])
-                    ahead += size_a[a[at_a]]
-                    at_a += 1
-            text.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
-            links += len(of_a) * len(of_b)
-            counted = Counter(of_b) if len(of_b) > 1 else {of_b[0]: 1}
-            for x, n in (Counter(of_a) if len(of_a) > 1 else {of_a[0]: 1}).items():
-                for y, m in counted.items():
-                    pairs.append(x * ids_b + y)
-                    times.append(n * m)
-        self.texts.append(";".join(text).encode())
-        self.counts.extend((len(a), len(b), len(text), links, len(pairs) - different))
-        self.known_bytes += len(window) + len(self.texts[-1]) + 16 * (len(pairs) - different) + 400
-        self.known[window] = len(self.known)
+            self.words[word] = new + len(ids_a)
+            ids_a.append(self.a.encode(whole))
+            ids_b.append(b)
+            self.known_bytes += 5 * len(word) + 400
+        if ids_a:
+            self.learn(ids_a, ids_b)
+
+    def learn(self, ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
+        """Align windows, given as the ids of A and B that stand for the same bytes."""
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        of_a, of_b = np.bincount(group_a), np.bincount(group_b)
+        from_a, from_b = np.cumsum(of_a) - of_a, np.cumsum(of_b) - of_b
+
+        names = np.empty(len(a) + len(b), np.int64)  # each group's ids of A, then those of B
+        names[np.arange(len(a)) + from_b[group_a]] = a + len(self.size_a) * (ends_a == cuts[group_a])
+        names[np.arange(len(b)) + (from_a + of_a)[group_b]] = b + 2 * len(self.size_a) + len(self.size_b) * (ends_b == cuts[group_b])
+        parts, edges = list(map(self.names.__getitem__, names.tolist())), [0, *np.cumsum(n_a + n_b).tolist()]
+        self.texts += [b"".join(parts[start:end])[:-1] for start, end in zip(edges, edges[1:])]
+
+        window = np.repeat(np.arange(len(n_a)), n_a)
+        links, few = of_a * of_b, of_a * of_b <= FEW_LINKS
+        sizes = np.where(few[group_a], of_b[group_a], 0)
+        other = np.arange(sizes.sum()) + np.repeat(from_b[group_a] - (np.cumsum(sizes) - sizes), sizes)
+        pairs, times, owner = np.repeat(a * len(self.size_b), sizes) + b[other], np.ones(len(other), np.int64), np.repeat(window, sizes)
+        for g in np.flatnonzero(~few):  # count equal links of long groups before they are listed
+            (x, n), (y, m) = (np.unique(ids[start[g]:start[g] + size[g]], return_counts=True)
+                              for ids, start, size in ((a, from_a, of_a), (b, from_b, of_b)))
+            pairs = np.append(pairs, (x[:, None] * len(self.size_b) + y).ravel())
+            times = np.append(times, (n[:, None] * m).ravel())
+            owner = np.append(owner, np.full(len(x) * len(y), window[from_a[g]]))
+        order = np.argsort(owner, kind="stable")
+        first = np.searchsorted(from_a, np.append(0, np.cumsum(n_a)))  # each window's first group
+        sums = np.append(0, np.cumsum(links))[first]
+        counts = np.stack([n_a, n_b, np.diff(first), np.diff(sums), np.bincount(owner, minlength=len(n_a))], axis=1)
+        for own, values in ((self.counts, counts), (self.pairs, pairs[order]), (self.times, times[order])):
+            own.frombytes(np.ascontiguousarray(values, np.int64).tobytes())
 
     def align(self, texts: list[str | None]) -> list[np.ndarray | list]:
         """Of each text: numbers of A's and B's tokens, of groups and links, the groups' digest; then its different
