@@ -82,12 +82,20 @@ def _inside(record: dict, path: str):
 
 
 def canonical_turns(record: dict) -> list[tuple[str, str]] | None:
-    """The (role, text) turns of a record, or None if its layout is unknown; a null text is empty."""
+    """The (role, text) turns of a record, or None if its layout is unknown; a null text is empty.
+
+    Nor is a layout known if an entry lacks its role or text, or has one that is no text.
+    """
     layout = MAPPINGS.get(schema_fingerprint(field_paths(record)))
     if layout is None:
         return None
-    pairs = ([(t[layout.role], t[layout.text]) for t in _inside(record, layout.turns)] if layout.turns
+    turns = _inside(record, layout.turns) if layout.turns else []
+    if not all(isinstance(t, dict) and {layout.role, layout.text} <= t.keys() for t in turns):
+        return None
+    pairs = ([(t[layout.role], t[layout.text]) for t in turns] if layout.turns
              else [(role, _inside(record, path)) for path, role in layout.fields])
+    if not all(value is None or isinstance(value, str) for pair in pairs for value in pair):
+        return None
     return [(ROLES.get(role, role or ""), text or "") for role, text in pairs]
 
 

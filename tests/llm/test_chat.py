@@ -56,3 +56,11 @@ def test_digests(spark):
 
 def test_no_conversation(spark):
     assert chat.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_entries_that_do_not_fit_give_null(spark):
+    # Made-up records with an entry that lacks a field, is empty, or holds a number.
+    records = ['{"messages":[{"role":"user"},{"content":"x"}]}', '{"messages":[{"role":"user","content":"x"},{}]}',
+               '{"messages":[{"role":"user","content":7}]}', '{"prompt":1,"response":"x"}', '{"messages":[{"role":"user","content":"x"},"y"]}']
+    found = chat.format_records(spark.createDataFrame(list(enumerate(records)), "id long, record string"))
+    assert [r["formatted"] for r in found.collect()] == [None] * len(records)
