@@ -9,7 +9,7 @@ from ..functions.dates import calendar_day
 from ..functions.numbers import text_to_number
 from .reports import order_delivery_days
 
-#: Months whose median is the forecast, months forecast, and months held back to measure it.
+#: Months that a forecast learns from, and months forecast, which are also held back to measure it.
 HISTORY, AHEAD = 12, 3
 
 
@@ -43,31 +43,39 @@ def seller_scorecard(orders: DataFrame, lines: DataFrame, reviews: DataFrame) ->
 def forecast_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each seller's revenue in the last three months of sales and the next three, with predictions.
 
-    The prediction is the median of the seller's twelve months before the
-    predicted quarter, months without sales included: the constant with the
-    least absolute error over them.  It is 0 for who sells in fewer than half
-    of the months.  The last three months are predicted from earlier ones only.
+    The marketplace as a whole is expected to sell what it sold in the same
+    month a year before, and each seller to keep the share of it that they had
+    over the twelve months before the predicted quarter.  So the totals follow
+    the season, which one seller's own months are too few to show.  The last
+    three months are predicted from earlier ones only.
     """
     month = F.trunc("order_purchase_timestamp", "month")
     sales = (lines.filter((F.col("price") > 0) & ~F.isnan("price"))
              .select("order_id", "order_item_id", "seller_id", "price").dropDuplicates(["order_id", "order_item_id"])
              .join(orders.select("order_id", month.alias("month")), "order_id")
              .groupBy("seller_id", "month").agg(F.sum("price").alias("revenue")))
-    last = F.lit(sales.agg(F.max("month")).first()[0]).cast("date")
+    newest = (sales.filter(F.col("month").isNotNull()).groupBy("month").agg(F.sum("revenue").alias("revenue"))
+              .orderBy(F.desc("month")).limit(AHEAD + HISTORY).collect())
+    months_of = lambda day: 12 * day.year + day.month
+    # Revenue of the whole marketplace by how many months ago it was.
+    total = {months_of(newest[0]["month"]) - months_of(r["month"]): r["revenue"] for r in newest}
+    last = F.lit(newest[0]["month"] if newest else None).cast("date")
     ago = F.months_between(last, "month").cast("int")
     revenue = [F.coalesce(F.sum(F.when(ago == k, F.col("revenue"))), F.lit(0.0)) for k in range(AHEAD + HISTORY)]
     history = sales.groupBy("seller_id").agg(F.array(*revenue).alias("revenue"))
 
-    def median(start: int):
-        ordered = F.array_sort(F.slice("revenue", start + 1, HISTORY))
-        return (ordered[HISTORY // 2 - 1] + ordered[HISTORY // 2]) / 2
+    def share(start: int):
+        """The seller's share of all revenue in the year that ended ``start`` months ago."""
+        own = F.aggregate(F.slice("revenue", start + 1, HISTORY), F.lit(0.0), lambda a, b: a + b)
+        year = sum(total.get(k, 0.0) for k in range(start, start + HISTORY))
+        return own / year if year else F.lit(0.0)
 
     def row(k: int):
         """The month ``k`` months after the last one with sales."""
         past = k <= 0
         return F.struct(F.add_months(last, k).alias("month"), F.lit("backtest" if past else "forecast").alias("kind"),
                         (F.col("revenue")[-k] if past else F.lit(None).cast("double")).alias("actual"),
-                        median(AHEAD if past else 0).alias("predicted"))
+                        (share(AHEAD if past else 0) * total.get(12 - k, 0.0)).alias("predicted"))
 
     months = F.array(*(row(k) for k in range(1 - AHEAD, AHEAD + 1)))
     return history.select("seller_id", F.explode(months).alias("_m")).select("seller_id", "_m.*")

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake.operators import sellers
 from pricelake.plans import comments, reports, training
 
 
@@ -27,6 +28,14 @@ def test_forecast_beats_last_year(spark, data_root, scale):
     error, naive = tested.join(year_ago, ["seller_id", "month"], "left").agg(
         F.sum(F.abs(F.col("predicted") - F.col("actual"))), F.sum(F.abs(F.coalesce("before", F.lit(0)) - F.col("actual")))).first()
     assert error < naive
+    if scale == "sf0.1":  # enough sellers for their errors to cancel out
+        predicted, actual = tested.agg(F.sum("predicted"), F.sum("actual")).first()
+        assert abs(predicted - actual) <= 0.1 * actual
+
+
+def test_forecast_without_sales_is_empty(spark, data_root):
+    lines, orders = (spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("order_lines", "order_headers"))
+    assert sellers.forecast_sales(orders, lines.limit(0)).isEmpty()
 
 
 def test_sentiment_agrees_with_held_out_scores(spark, data_root, scratch):
