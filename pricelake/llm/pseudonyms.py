@@ -7,9 +7,11 @@ values stay equal across documents, different ones stay different, and only
 the key's owner can go back. Checksums are valid before and after.
 
 Formats: e-mail addresses (the part before the @), payment cards, IBANs,
-North American phone numbers, US social security numbers, IPv4 addresses,
-dates from 1900 to 2099, access keys, and the values of assignments such as
-password=... and token = "...".
+North American phone numbers, international ones that start with +, US social
+security numbers, IPv4 and IPv6 addresses, dates from 1900 to 2099 (alone or
+before a time), access keys, bearer tokens, private keys in PEM form, and the
+values of assignments such as password=... and token = "...". Country codes of
+phone numbers and the first group of IPv6 addresses stay.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import secrets
 from collections.abc import Callable
 from datetime import date, timedelta
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,15 +40,26 @@ IBAN_LENGTHS = {country: length for length, countries in {
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
+#: Calling codes of one and of two digits; all others have three.
+SHORT_CODES = {"1", "7"} | set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+                               "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+
 FOUND = re.compile(r"""
     (?<![\w.%+-]) (?P<email> [\w.%+-]{1,64} ) (?=@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+)
-  | (?P<phone> (?<![\w+]) (?:\+?1[ .-]?)? (?: \(\d{3}\)[ ]? | \d{3}[ .-] ) \d{3}[ .-]\d{4} (?!\d) )
+  | (?P<phone> (?<![\w+]) (?:\+?1[ .-]?)? (?: \(\d{3}\)[ ]? | \d{3}[ .-] ) \d{3}[ .-]\d{4} (?!\d)
+             | (?<![\w+.,]) (?:\+?1)? [2-9]\d\d[2-9]\d{6} (?! \w | [.,]\d )
+             | (?<![\w+]) \+[2-9]\d (?: [ .-]? \(?\d\)? ){6,13} (?!\w) )
   | (?P<card> (?<![\w.]) (?: \d{13,19} | \d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4} | \d{4}[ -]\d{6}[ -]\d{5} ) (?!\w) )
   | (?P<iban> (?<!\w) [A-Z]{2}\d\d (?: [ ]? [A-Z0-9]{4} ){2,7} (?: [ ]? [A-Z0-9]{1,3} )? (?!\w) )
   | (?P<ssn> (?<![\w-]) (?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4} (?![\w-]) )
   | (?P<address> (?<![\w.]) \d{1,3}(?:\.\d{1,3}){3} (?!\.?\w) )
-  | (?P<day> (?<![\w/.-]) (?: \d{4}-\d\d-\d\d | \d\d[/.]\d\d[/.]\d{4} ) (?![\w/-]) )
+  | (?P<address6> (?<![\w:.]) (?= [A-Fa-f:]*\d ) (?i: [23][0-9a-f]{3} | f[cde][0-9a-f]{2} ) (?: :[0-9A-Fa-f]{0,4} ){2,7} (?![\w:]) )
+  | (?P<day> (?<![\w/.-]) (?: \d{4}-\d\d-\d\d (?= T\d\d | (?![\w/-]) ) | \d\d[/.]\d\d[/.]\d{4} (?![\w/-]) ) )
   | (?<!\w) (?:AKIA|ASIA) (?P<access> [A-Z0-9]{16} ) (?!\w)
+  | (?<!\w) gh[pousr]_ (?P<github> [A-Za-z0-9]{36,} )
+  | (?<!\w) (?i:bearer) [ ]+ (?P<bearer> (?=[A-Za-z_.~+/-]*\d) [\w.~+/-]{16,} )
+  | PRIVATE[ ]KEY-----(?:\s|\\[nr])* (?P<pem> [A-Za-z0-9+/]{40,} (?: (?:\s|\\[nr])+ [A-Za-z0-9+/]{40,} )*
+      (?: (?:\s|\\[nr])+ [A-Za-z0-9+/]{1,39} (?= =* (?:\s|\\[nr])* -----END ) )? )
   | (?i: password | passwd | secret | token | api_?key ) ["']? \s* [=:] \s* ["']? (?P<secret> [\w+/.-]{8,} )
 """, re.VERBOSE)
 
@@ -130,7 +144,10 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         account = like(plain[4:], key, kind)
         return _in_place(plain[:2] + iban_digits(plain[:2], account) + account, value)
     if kind == "phone":
-        return _in_place(plain[:-10] + like(plain[-10:], key, kind), value)
+        code = len(plain) - 10
+        if value[0] == "+":
+            code = next((n for n in (1, 2) if plain[:n] in SHORT_CODES), 3)
+        return _in_place(plain[:code] + like(plain[code:], key, kind), value)
     if kind == "ssn":
         ordinary = lambda n: n[:3] not in ("000", "666") and n[0] != "9" and n[3:5] != "00" and n[5:] != "0000"
         return _in_place(like(plain, key, kind, ordinary), value)
@@ -139,6 +156,16 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         if max(octets) > 255:
             return value
         return ".".join(map(str, permuted(int.from_bytes(octets), 1 << 32, key, kind).to_bytes(4)))
+    if kind == "address6":
+        try:
+            number = int(IPv6Address(value))
+        except ValueError:
+            return value
+        first, rest = divmod(number, 1 << 112)
+        return str(IPv6Address(first << 112 | permuted(rest, 1 << 112, key, kind)))
+    if kind == "pem":  # line by line, whether the lines end in line breaks or in their escaped form
+        return "".join(like(part, key, kind) if part[:1].isalnum() or part[:1] in ("+", "/") else part
+                       for part in re.split(r"((?:\s|\\[nr])+)", value))
     if kind == "day":
         form = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
         parts = [int(p) for p in re.split(r"\D", value)]
@@ -175,7 +202,7 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     A column of the name ``n_replaced`` is replaced.
     """
     documents = documents.drop("n_replaced")
-    marks = re.compile(rb"[0-9@=:]|AKIA|ASIA")
+    marks = re.compile(rb"[0-9@=:]|AKIA|ASIA|gh[pousr]_|PRIVATE KEY")
     at = documents.columns.index("text")
 
     def row(*values):
