@@ -6,100 +6,74 @@ For n values sorted x1 <= ... <= xn the exact q-quantile is
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer.  These functions avoid that: the whole-table quantile
-narrows the candidate range with approximate sketches and collects only a
-bounded set of distinct values; the grouped one sorts pre-counted distinct
+counts values by 16 bits of their binary form at a time, so four counts of at
+most 65,536 rows find any value; the grouped one sorts pre-counted distinct
 values within each group.
 """
 
 from __future__ import annotations
 
 import math
+import struct
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Distinct values that may be collected to finish an exact quantile.
-COLLECT_LIMIT = 100_000
-#: Buckets per narrowing pass.
-NARROWING_BUCKETS = 1_000
-
-
-def _interpolate(values: list[tuple[float, int]], below: int, ranks: tuple[int, int]) -> list[float]:
-    """Values at two 0-based ranks, given sorted (value, count) pairs after ``below`` smaller values."""
-    found: list[float] = []
-    position = below
-    wanted = list(ranks)
-    for value, count in values:
-        while wanted and position <= wanted[0] < position + count:
-            found.append(value)
-            wanted.pop(0)
-        position += count
-        if not wanted:
-            break
-    return found
-
-
-def _bracket(values: DataFrame, below: int, ranks: tuple[int, int], bounds: list[float]
-             ) -> tuple[DataFrame, int]:
-    """Keep the approximate-quantile buckets that hold the target ranks."""
-    splits = [-math.inf] + sorted(set(bounds)) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="_b").transform(values)
-    counts = sorted((int(r["_b"]), r["count"]) for r in bucketed.groupBy("_b").count().collect())
-    position, keep, first_below = below, [], None
-    for bucket, count in counts:
-        if position + count > ranks[0] and position <= ranks[1]:
-            keep.append(bucket)
-            if first_below is None:
-                first_below = position
-        position += count
-    return bucketed.filter(F.col("_b").isin(keep)).select("v"), first_below
-
-
-def exact_quantile(df: DataFrame, column: str | Column, q: float,
-                   collect_limit: int = COLLECT_LIMIT) -> float | None:
+#: Bits of a value that one count tells apart.
+DIGIT_BITS = 16
+
+
+def _ordered_bits(value: Column) -> Column:
+    """A double's 64 bits as an integer that sorts as the double does."""
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value).cast("long")
+    return F.when(bits < 0, bits.bitwiseXOR(F.lit(2**63 - 1))).otherwise(bits)
+
+
+def _double(key: int) -> float:
+    """The double that `_ordered_bits` made ``key`` of."""
+    return struct.unpack("<d", struct.pack("<q", key if key >= 0 else key ^ (2**63 - 1)))[0]
+
+
+def exact_quantile(df: DataFrame, column: str | Column, q: float) -> float | None:
     """Exact q-quantile of a numeric column over the whole table.
 
-    Nulls and NaN are ignored.  The first pass counts the values and sketches
-    approximate quantile bounds; each further pass keeps the bucket holding
-    the target ranks and counts what lies below it.  Once the candidates have
-    at most ``collect_limit`` distinct values they are collected as
-    (value, count) pairs and the exact ranks are read off.  Ties collapse
-    into one pair, so a value repeated a billion times costs one row, and no
-    task or driver ever holds more than ``collect_limit`` values.  Returns
-    None when there is no value.
+    Nulls and NaN are ignored.  Each pass counts the remaining values by their
+    next 16 bits, the highest first, and goes on with those that share the
+    wanted value's bits; it ends as soon as these are all equal.  Any data
+    takes at most four passes, and neither a task nor the driver ever holds
+    more than 65,536 counts.  Returns None when there is no value.
     """
     value = (F.col(column) if isinstance(column, str) else column).cast("double")
-    values = (df.select(value.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    probs = [i / NARROWING_BUCKETS for i in range(1, NARROWING_BUCKETS)]
+    keys = (df.select(value.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+            .select(_ordered_bits(F.col("v")).alias("key")).persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        first = values.agg(F.count("*").alias("n"), F.approx_count_distinct("v", 0.05).alias("d"),
-                           F.percentile_approx("v", probs, 10 * NARROWING_BUCKETS).alias("b")).first()
-        n = first["n"]
-        if n == 0:
-            return None
-        h = q * (n - 1)
-        k = int(math.floor(h))
-        frac = h - k
-        ranks = (k, min(k + 1, n - 1))
-        candidates, below, bounds = values, 0, first["b"]
-        if first["d"] > collect_limit // 2:
-            candidates, below = _bracket(candidates, below, ranks, bounds)
-        for _ in range(8):
-            pairs = candidates.groupBy("v").count().limit(collect_limit + 1).collect()
-            if len(pairs) <= collect_limit:
-                lo, hi = _interpolate(sorted((r["v"], r["count"]) for r in pairs), below, ranks)
-                return lo + frac * (hi - lo)
-            bounds = candidates.agg(F.percentile_approx("v", probs, 10 * NARROWING_BUCKETS)).first()[0]
-            candidates, below = _bracket(candidates, below, ranks, bounds)
-        # Still too many distinct values: finish with Spark's exact percentile on the candidates.
-        m = candidates.count()
-        local = (h - below) / max(m - 1, 1)
-        return candidates.agg(F.percentile("v", min(max(local, 0.0), 1.0))).first()[0]
+        rank = part = above = None
+        left = keys
+        for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
+            digits = (left.groupBy(F.shiftright("key", shift).alias("digits"))
+                      .agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+                      .orderBy("digits").collect())
+            if rank is None:
+                total = sum(r["n"] for r in digits)
+                if not total:
+                    return None
+                part, rank = math.modf(q * (total - 1))
+            at = 0
+            while rank >= digits[at]["n"]:
+                rank -= digits[at]["n"]
+                at += 1
+            if at + 1 < len(digits):
+                above = digits[at + 1]["low"]
+            found = digits[at]
+            if found["low"] == found["high"]:
+                break
+            left = keys.filter(F.shiftright("key", shift) == found["digits"])
+        value = _double(found["low"])
+        following = value if rank + 1 < found["n"] or above is None else _double(above)
+        return value + part * (following - value) if part else value
     finally:
-        values.unpersist()
+        keys.unpersist()
 
 
 def exact_quantiles_by(df: DataFrame, by: list[str], column: str, qs: dict[str, float],
