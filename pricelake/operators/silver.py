@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_day, days_between
 from ..functions.draws import keyed_uniform
 from ..schemas import GOLD_COLUMNS
-from .joins import join_items, join_products, join_reviews, number_copies
+from .joins import join_products, join_reviews, number_copies
 
 #: Salt of the per-row cost draw.
 COST_SALT = "cost"
 #: The estimated cost is a uniform share of the price in [COST_SHARE_LOW, COST_SHARE_LOW + COST_SHARE_SPAN).
 COST_SHARE_LOW, COST_SHARE_SPAN = 0.5, 0.3
 
-_LINE_COPY, _REVIEW_COPY = "_line_copy", "_review_copy"
+_LINE_COPY, _REVIEW_COPY, _ORDER_HASH = "_line_copy", "_review_copy", "_order_hash"
 
 
 def require_amounts(lines: DataFrame) -> DataFrame:
@@ -55,13 +55,19 @@ def silver_rows(orders: DataFrame, lines: DataFrame, products: DataFrame, review
     Plan: exact copies of lines and of reviews are numbered for the cost draw
     first, on the narrow tables (collapsed and regenerated, so a hot group of
     copies never lands in one task).  The product lookup comes between two
-    shuffles on other keys, so a hot product's partition can be split.  The
-    order joins then shuffle on ``order_id``.
+    shuffles on other keys, so a hot product's partition can be split.  Orders
+    meet their reviews before their lines, and the lines come last, through a
+    shuffle of their own: no later step needs the lines of one order together,
+    so the partition of a hot order can be split too.
     """
     numbered = number_copies(require_amounts(lines), ["order_id", "order_item_id"], _LINE_COPY)
     priced = join_products(numbered, products)
     numbered_reviews = number_copies(reviews, ["order_id", "review_id"], _REVIEW_COPY)
-    joined = join_reviews(join_items(orders, priced), numbered_reviews)
+    reviewed = join_reviews(orders, numbered_reviews)
+    # The second key changes no match; it only keeps Spark from reusing the reviews' partitions, which it could not split.
+    order_hash = F.xxhash64("order_id")
+    joined = (reviewed.withColumn(_ORDER_HASH, order_hash)
+              .join(priced.withColumn(_ORDER_HASH, order_hash), ["order_id", _ORDER_HASH]))
     draw_keys = ("order_id", "order_item_id", _LINE_COPY, "review_id", _REVIEW_COPY)
     out = (joined
            .withColumn("order_approved_at", calendar_day("order_approved_at"))

@@ -1,5 +1,7 @@
 """Silver and gold rules on small tables built here."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,29 @@ def test_copy_numbers_for_a_hot_group(spark):
                                                      F.max("copy").alias("hi"),
                                                      F.count_distinct("copy").alias("d")).collect()}
     assert got == {("hot", 25000, 1, 25000, 25000), ("a", 2, 1, 2, 2), ("b", 1, 1, 1, 1)}
+
+
+def test_a_hot_order_is_split(spark):
+    """Half of the lines belong to one order; they are joined and written by several tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    n, rows = F.col("id"), 40_000
+    o = orders(spark, [order(f"o{k}", T(2023, 1, 1), T(2023, 1, 2)) for k in range(200)])
+    p = products(spark, [product(f"p{k}") for k in range(50)])
+    r = reviews(spark, [review("r1", "o0"), review("r2", "o1")])
+    ln = spark.range(rows).select(
+        F.when(n % 2 == 0, "o0").otherwise(F.concat(F.lit("o"), n % 200)).alias("order_id"), n.alias("order_item_id"),
+        F.concat(F.lit("p"), n % 50).alias("product_id"), F.md5(n.cast("string")).alias("seller_id"),
+        F.lit(10.0).alias("price"), F.lit(1.0).alias("freight_value"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = silver.silver_rows(o, ln, p, r).select("order_id", "seller_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    hot = Counter(row["task"] for row in found if row["order_id"] == "o0")
+    assert len(found) == rows and hot.total() == rows // 2
+    assert max(hot.values()) < hot.total() / 2
