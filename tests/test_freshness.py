@@ -48,6 +48,14 @@ def test_both_models_share_the_split(spark, data_root):
     assert whole.select(*part.columns).exceptAll(part).isEmpty() and part.count() == whole.count()
 
 
+def test_model_rows_are_sorted_by_the_features(spark, data_root):
+    for features in (training.feats.ALL_FEATURES, training.feats.FEATURES_WITHOUT_COST):
+        rows = training._model_rows(spark, f"{data_root}/sf0.001", features)
+        parts = rows.select(*features).rdd.map(tuple).glom().collect()
+        assert any(len(part) > 1 for part in parts)
+        assert all(part == sorted(part) for part in parts)
+
+
 def test_the_newest_run_is_used(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     ids = [training.train_run(spark, folder, lake=scratch) for _ in range(2)]
