@@ -110,6 +110,21 @@ def test_copy_numbers_for_a_hot_group(spark):
     assert got == {("hot", 25000, 1, 25000, 25000), ("a", 2, 1, 2, 2), ("b", 1, 1, 1, 1)}
 
 
+def test_copies_differ_in_columns_left_out(spark):
+    rows = spark.createDataFrame([("o1", 5, "a", None), ("o1", 5, None, "a"), ("o1", 5, None, "a"), ("o1", 5, None, None)],
+                                 "order_id string, score int, title string, message string")
+    numbered = joins.number_copies(rows, ["order_id"], "copy", keep=["order_id", "score"])
+    assert numbered.columns == ["order_id", "score", "copy"]
+    assert sorted(r["copy"] for r in numbered.collect()) == [1, 1, 1, 2]
+
+
+def test_gold_alone_is_gold_from_silver(tables):
+    whole = silver.gold_features(silver.silver_rows(*tables))
+    alone = silver.silver_rows(*tables, columns=whole.columns)
+    assert alone.schema == whole.schema
+    assert Counter(map(str, alone.collect())) == Counter(map(str, whole.collect()))  # as text, NaN equals NaN
+
+
 def test_a_hot_order_is_split(spark):
     """Half of the lines belong to one order; they are joined and written by several tasks."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
