@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+import math
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import round_cents
+from ..operators.quantiles import bin_edges
 from .features import LABEL
 
 #: Forest settings: 50 trees of depth 10, seed 42, every feature at each split.
 TREES, DEPTH, SEED = 50, 10, 42
 MAX_BINS = 128
+#: About how many points the forest learns from when there are more rows, and how they are dealt out.
+POINTS, PARTITION_POINTS, LEAST_PARTITIONS = 2_000_000, 500_000, 8
 #: Share of a task's heap the split statistics of one pass may take, and the budget's bounds in MB.
 STATS_HEAP_SHARE, MIN_STATS_MB, MAX_STATS_MB = 0.25, 16, 256
 
@@ -41,24 +46,56 @@ def stats_budget_mb(spark) -> int:
     return int(min(MAX_STATS_MB, max(MIN_STATS_MB, budget)))
 
 
+def _bin(feature: str) -> str:
+    return f"{feature}_bin"
+
+
+def training_points(binned: DataFrame, features: list[str], points: int = POINTS) -> DataFrame:
+    """The rows as weighted points: the bins of the features, the mean label and the number of rows.
+
+    No split can part rows that share the bins of all features, so their mean
+    label and number say all that a tree needs of them.  Each tree draws its
+    own sample of the points.  Rows in the same bins are therefore spread over
+    as many points as ``points`` leaves room for: with fewer rows than that,
+    hardly any share one.  The same rows, dealt out in the same way, give the
+    same points in the same order, as the trees' samples depend on both.
+    """
+    bins = [_bin(f) for f in features]
+    # The bucketizer marks its bins as categories; as integers they are numbers again, which a split cuts in order.
+    binned = binned.withColumns({b: F.col(b).cast("int") for b in bins})
+    size = binned.agg(F.count("*").alias("rows"), F.approx_count_distinct(F.struct(*bins)).alias("cells")).first()
+    spread = max(1, points // max(1, size["cells"]))
+    parts = min(size["rows"], max(points, size["cells"])) // PARTITION_POINTS + LEAST_PARTITIONS
+    shared = binned.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(spread)))
+    grouped = shared.groupBy(*bins, "share").agg(F.avg(LABEL).alias(LABEL), F.count("*").cast("double").alias("weight"))
+    return grouped.repartition(parts, *bins, "share").sortWithinPartitions(*bins, "share")
+
+
 def fit_price_model(train: DataFrame, features: list[str], trees: int = TREES, depth: int = DEPTH,
                     seed: int = SEED, max_bins: int = MAX_BINS) -> PipelineModel:
     """Fit the forest on the train rows.
 
-    MLlib grows all trees level by level in distributed passes over the
-    rows; the bagged rows are cached by the learner itself.
+    MLlib grows all trees level by level in distributed passes.  It passes
+    over weighted points instead of rows (see `training_points`), whose number
+    is bounded by the bins and not by the rows.
     """
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees,
+    bins = [_bin(f) for f in features]
+    # Values below all train rows have a bin of their own.
+    edges = bin_edges(train, features, max_bins - 1)
+    bucketizer = Bucketizer(inputCols=features, outputCols=bins, handleInvalid="keep",
+                            splitsArray=[[-math.inf, *e, math.inf] for e in edges])
+    assembler = VectorAssembler(inputCols=bins, outputCol="features", handleInvalid="keep")
+    forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, weightCol="weight", numTrees=trees,
                                    maxDepth=depth, seed=seed, maxBins=max_bins,
                                    featureSubsetStrategy="all", subsamplingRate=1.0,
                                    maxMemoryInMB=stats_budget_mb(train.sparkSession))
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    points = assembler.transform(training_points(bucketizer.transform(train), features))
+    return PipelineModel([bucketizer, assembler, forest.fit(points)])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``prediction``; the assembled vector is dropped again."""
-    return model.transform(rows).drop("features")
+    """Add ``prediction``; the bins and the assembled vector are dropped again."""
+    return model.transform(rows).drop("features", *[_bin(f) for f in model.stages[0].getInputCols()])
 
 
 def regression_errors(scored: DataFrame, by: str = "split") -> DataFrame:

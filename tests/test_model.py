@@ -114,3 +114,27 @@ def test_regression_errors_with_a_fixed_formula(spark):
         assert got[split]["rows"] == len(errs)
         assert got[split]["mae"] == pytest.approx(sum(abs(e) for e in errs) / len(errs))
         assert got[split]["rmse"] == pytest.approx((sum(e * e for e in errs) / len(errs)) ** 0.5)
+
+
+def test_the_forest_learns_from_as_many_points_as_there_are_bins(spark):
+    # Made-up features in 4 x 3 combinations of values.
+    rows = spark.range(20_000).select((F.col("id") % 4).cast("double").alias("delivery_days"),
+                                      (F.col("id") % 3).cast("double").alias("review_score"),
+                                      F.col("id").cast("float").alias("price"))
+    model = forest.fit_price_model(rows, ["delivery_days", "review_score"], trees=2, depth=3)
+    binned = model.stages[0].transform(rows)
+    for points, most in ((12, 12), (120, 132)):
+        found = forest.training_points(binned, ["delivery_days", "review_score"], points)
+        total = found.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("price"))).first()
+        assert points / 2 <= total[0] <= most
+        assert total[1] == 20_000 and total[2] == pytest.approx(sum(range(20_000)))
+    assert forest.training_points(binned, ["delivery_days", "review_score"]).count() > 11_000
+
+
+def test_the_forest_finds_a_step_between_any_two_values(spark):
+    # Made-up prices that only depend on whether the freight is the lowest one.
+    rows = spark.range(1_000).select((F.col("id") % 5).cast("double").alias("freight_value"),
+                                     F.lit(3.0).alias("review_score"), F.when(F.col("id") % 5 == 0, 10.0).otherwise(20.0).alias("price"))
+    model = forest.fit_price_model(rows, ["freight_value", "review_score"], trees=3, depth=2)
+    assert forest.predict(model, rows).where(F.abs(F.col("prediction") - F.col("price")) > 1e-9).isEmpty()
+    assert "not in" not in model.stages[-1].toDebugString
