@@ -56,3 +56,9 @@ def test_parts_with_another_header_are_an_error(spark, data_root, scratch):
         assert csv.scan_csv(spark, f"{scratch}/{name}", ORDER_LINES).exceptAll(lines).isEmpty()
     with pytest.raises(Exception, match="header"):
         csv.scan_csv(spark, f"{scratch}/lines.csv", ORDER_LINES).collect()
+
+
+def test_tables_are_written_compactly(spark, scratch):
+    versions.replace_table(spark, spark.range(10), f"{scratch}/numbers")
+    files = [f for _, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]
+    assert any(f.endswith(".zstd.parquet") for f in files)
