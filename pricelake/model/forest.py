@@ -56,8 +56,8 @@ def training_points(binned: DataFrame, features: list[str], points: int = POINTS
     No split can part rows that share the bins of all features, so their mean
     label and number say all that a tree needs of them.  Each tree draws its
     own sample of the points.  Rows in the same bins are therefore spread over
-    as many points as ``points`` leaves room for: with fewer rows than that,
-    hardly any share one.  The same rows, dealt out in the same way, give the
+    as many points as ``points`` leaves room for: with far fewer rows than
+    that, hardly any share one.  The same rows, dealt out in the same way, give the
     same points in the same order, as the trees' samples depend on both.
     """
     bins = [_bin(f) for f in features]
